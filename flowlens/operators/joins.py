@@ -1,0 +1,17 @@
+"""Size-checked broadcast joins.
+
+A side is broadcast only when its row count is known to be under a bound;
+otherwise it is returned unchanged and Spark plans a shuffle join (adaptive
+execution may still switch to a broadcast at run time from actual sizes).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def join_small(df: DataFrame, max_rows: int, known_rows: int | None = None) -> DataFrame:
+    """``df`` with a broadcast hint if it has at most ``max_rows`` rows."""
+    rows = known_rows if known_rows is not None else df.count()
+    return F.broadcast(df) if rows <= max_rows else df
