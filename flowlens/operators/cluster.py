@@ -107,56 +107,85 @@ def start_centres(df: DataFrame, key: str, features: Sequence[str], k: int,
     return [tuple(float(r[c]) for c in features) for r in rows]
 
 
-def _partial_sums(data: DataFrame, features: Sequence[str], centres: np.ndarray) -> list:
-    """Per cluster: row count and coordinate sums under the nearest-centre rule."""
+def _partial_sums(data: DataFrame, features: Sequence[str],
+                  centres: dict[int, np.ndarray]) -> list:
+    """Per model and cluster: row count and coordinate sums of the rows nearest to it.
+
+    ``centres`` maps a model id to its k x d centres; all models are served by
+    the same pass over ``data``.  Each task adds up its own rows and emits one
+    partial row per model and cluster; Spark adds the partials.
+    """
     features = list(features)
-    k, d = centres.shape
+    d = len(features)
     schema = T.StructType(
-        [T.StructField("cluster", T.IntegerType()), T.StructField("n", T.LongType())]
+        [T.StructField("model", T.IntegerType()), T.StructField("cluster", T.IntegerType()),
+         T.StructField("n", T.LongType())]
         + [T.StructField(f"s{j}", T.DoubleType()) for j in range(d)])
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = {m: np.zeros(c.shape[0], dtype=np.int64) for m, c in centres.items()}
+        sums = {m: np.zeros(c.shape) for m, c in centres.items()}
         for pdf in batches:
             if pdf.empty:
                 continue
             points = _points(pdf, features)
-            cluster, _ = nearest_centres(points, centres)
-            counts = np.bincount(cluster, minlength=k)
-            out = {"cluster": np.arange(k, dtype=np.int32), "n": counts.astype(np.int64)}
+            for model, c in centres.items():
+                k = c.shape[0]
+                cluster, _ = nearest_centres(points, c)
+                counts[model] += np.bincount(cluster, minlength=k)
+                for j in range(d):
+                    sums[model][:, j] += np.bincount(cluster, weights=points[:, j], minlength=k)
+        for model, c in centres.items():
+            k = c.shape[0]
+            out = {"model": np.full(k, model, dtype=np.int32),
+                   "cluster": np.arange(k, dtype=np.int32), "n": counts[model]}
             for j in range(d):
-                out[f"s{j}"] = np.bincount(cluster, weights=points[:, j], minlength=k)
+                out[f"s{j}"] = sums[model][:, j]
             frame = pd.DataFrame(out)
             yield frame[frame["n"] > 0]
 
     totals = [F.sum("n").alias("n")] + [F.sum(f"s{j}").alias(f"s{j}") for j in range(d)]
     return (data.select(*features).mapInPandas(partials, schema)
-            .groupBy("cluster").agg(*totals).collect())
+            .groupBy("model", "cluster").agg(*totals).collect())
 
 
-def lloyd(data: DataFrame, features: Sequence[str], centres: Sequence[Sequence[float]],
-          max_iter: int = 10, tolerance: float = 1e-4) -> KMeansModel:
-    """Lloyd iterations from the given centres.
+def lloyd_many(data: DataFrame, features: Sequence[str],
+               starts: dict[int, Sequence[Sequence[float]]], max_iter: int = 10,
+               tolerance: float = 1e-4) -> dict[int, KMeansModel]:
+    """Lloyd iterations for several models at once, one pass per iteration.
 
     Each iteration assigns rows to the nearest centre and moves every centre
-    to the mean of its rows; a centre without rows stays.  It stops after an
-    iteration in which no centre moved more than ``tolerance``.
+    to the mean of its rows; a centre without rows stays.  A model stops after
+    an iteration in which none of its centres moved more than ``tolerance``;
+    the others go on.
     """
     features = tuple(features)
-    current = [tuple(float(x) for x in c) for c in centres]
-    done = 0
+    current = {m: [tuple(float(x) for x in c) for c in cs] for m, cs in starts.items()}
+    done = {m: 0 for m in starts}
+    running = set(starts)
     for _ in range(max_iter):
-        sums = _partial_sums(data, features, np.asarray(current, dtype=np.float64))
-        moved = list(current)
+        if not running:
+            break
+        sums = _partial_sums(data, features, {m: np.asarray(current[m], dtype=np.float64)
+                                              for m in sorted(running)})
+        moved = {m: list(current[m]) for m in running}
         for r in sums:
             n = r["n"]
-            moved[r["cluster"]] = tuple(r[f"s{j}"] / n for j in range(len(features)))
-        done += 1
-        shift = max(math.sqrt(sum((a - b) ** 2 for a, b in zip(new, old)))
-                    for new, old in zip(moved, current))
-        current = moved
-        if shift <= tolerance:
-            break
-    return KMeansModel(features, tuple(current), done)
+            moved[r["model"]][r["cluster"]] = tuple(r[f"s{j}"] / n for j in range(len(features)))
+        for m in list(running):
+            done[m] += 1
+            shift = max(math.sqrt(sum((a - b) ** 2 for a, b in zip(new, old)))
+                        for new, old in zip(moved[m], current[m]))
+            current[m] = moved[m]
+            if shift <= tolerance:
+                running.discard(m)
+    return {m: KMeansModel(features, tuple(current[m]), done[m]) for m in starts}
+
+
+def lloyd(data: DataFrame, features: Sequence[str], centres: Sequence[Sequence[float]],
+          max_iter: int = 10, tolerance: float = 1e-4) -> KMeansModel:
+    """Lloyd iterations from the given centres (see :func:`lloyd_many`)."""
+    return lloyd_many(data, features, {0: centres}, max_iter, tolerance)[0]
 
 
 def fit_kmeans(data: DataFrame, key: str, features: Sequence[str], k: int, seed: int = 42,
@@ -192,9 +221,31 @@ def assignment_lines(data: DataFrame, key: str, model: KMeansModel,
 
 def clustering_score(data: DataFrame, model: KMeansModel) -> tuple[float | None, int]:
     """Mean unsquared distance of rows to their nearest centre, and the row count."""
-    row = model.annotate(data, distance=True).agg(
-        F.avg("distance").alias("score"), F.count(F.lit(1)).alias("n")).first()
-    return row["score"], int(row["n"])
+    return clustering_scores(data, {0: model})[0]
+
+
+def clustering_scores(data: DataFrame, models: dict[int, KMeansModel]) -> dict:
+    """``clustering_score`` of several models over the same rows in one pass."""
+    features = list(next(iter(models.values())).features)
+    centres = {m: np.asarray(model.centres, dtype=np.float64) for m, model in models.items()}
+
+    def totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            points = _points(pdf, features)
+            rows = []
+            for m, c in centres.items():
+                _, sq = nearest_centres(points, c)
+                rows.append((m, float(np.sqrt(sq).sum()), len(pdf)))
+            yield pd.DataFrame(rows, columns=["model", "total", "n"])
+
+    got = (data.select(*features).mapInPandas(totals, "model int, total double, n long")
+           .groupBy("model").agg(F.sum("total").alias("total"), F.sum("n").alias("n")).collect())
+    out = {m: (None, 0) for m in models}
+    for r in got:
+        out[r["model"]] = (r["total"] / r["n"] if r["n"] else None, int(r["n"]))
+    return out
 
 
 @dataclass(frozen=True)
@@ -208,16 +259,20 @@ class SweepResult:
 def k_sweep(data: DataFrame, key: str, features: Sequence[str], ks: Sequence[int],
             seed: int = 42, salt: str | None = None, max_iter: int = 10,
             tolerance: float = 1e-4) -> list[SweepResult]:
-    """Fit and score k-means once for each k in ``ks`` on the same rows."""
+    """Fit and score k-means once for each k in ``ks`` on the same rows.
+
+    Every k starts from the first k rows of one salted-hash order.  All fits
+    share their passes over the data: each Lloyd iteration is one pass for
+    every k still moving, and one more pass scores them all.
+    """
     if not ks:
         raise ValueError("the k sweep is empty")
-    out = []
-    for k in ks:
-        model = fit_kmeans(data, key, features, k, seed=seed, salt=salt,
-                           max_iter=max_iter, tolerance=tolerance)
-        score, n = clustering_score(data, model)
-        out.append(SweepResult(k, score, n, model))
-    return out
+    order = start_centres(data, key, features, max(ks), salt if salt is not None else kmeans_salt(seed))
+    if not order:
+        raise ValueError("k-means needs at least one row")
+    models = lloyd_many(data, features, {k: order[:k] for k in ks}, max_iter, tolerance)
+    scores = clustering_scores(data, models)
+    return [SweepResult(k, scores[k][0], scores[k][1], models[k]) for k in ks]
 
 
 def best_of(results: Sequence[SweepResult]) -> SweepResult:

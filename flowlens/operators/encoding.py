@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 from flowlens.operators.joins import join_small
 from flowlens.operators.ranking import dense_rank_rows
 from flowlens.schema import CATEGORICAL_FEATURES
+from flowlens.session import materialize
 
 # A dictionary this small is broadcast to the encoding join; a larger one is
 # joined by a shuffle on the value.
 BROADCAST_DICTIONARY_ROWS = 1_000_000
 
+# Dictionaries up to this many values are numbered on the driver.
+LOCAL_DICTIONARY_ROWS = 50_000
+
 
 def category_values(df: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES) -> DataFrame:
     """Distinct ``column, value`` pairs of the categorical columns, nulls left out."""
@@ -32,10 +36,25 @@ def category_values(df: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES
             .where(F.col("value").isNotNull()).distinct())
 
 
-def category_dictionary(df: DataFrame,
-                        columns: Sequence[str] = CATEGORICAL_FEATURES) -> DataFrame:
-    """``column, value, code`` for each distinct non-null value of each column."""
-    values = category_values(df, columns)
+def category_dictionary(df: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES,
+                        local_limit: int = LOCAL_DICTIONARY_ROWS) -> DataFrame:
+    """``column, value, code`` for each distinct non-null value of each column.
+
+    The distinct values are checkpointed once.  When there are at most
+    ``local_limit`` of them, they are numbered on the driver (sorted by UTF-8
+    bytes, the order Spark uses); a larger dictionary is numbered by the
+    distributed ranking.
+    """
+    values = materialize(category_values(df, columns))
+    few = values.limit(local_limit + 1).collect()
+    if len(few) <= local_limit:
+        rows = []
+        for c in columns:
+            names = sorted((r["value"] for r in few if r["column"] == c),
+                           key=lambda v: v.encode("utf-8"))
+            rows.extend((c, v, i) for i, v in enumerate(names))
+        values.unpersist()
+        return df.sparkSession.createDataFrame(rows, "column string, value string, code int")
     ranked = dense_rank_rows(values, [F.col("value")], name="code", partition_by=["column"])
     return ranked.select("column", "value", (F.col("code") - 1).cast("int").alias("code"))
 

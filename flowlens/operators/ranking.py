@@ -22,6 +22,9 @@ _PART = "_part"
 _OFFSET = "_offset"
 _GROUP_START = "_group_start"
 
+# Inputs up to this many rows are numbered by a window function in one task.
+LOCAL_RANK_ROWS = 100_000
+
 
 def _global_position(df: DataFrame, order_by: Sequence[Column], name: str) -> DataFrame:
     ordered = df.orderBy(*order_by).withColumn(_ROW, F.monotonically_increasing_id())
@@ -39,14 +42,22 @@ def _global_position(df: DataFrame, order_by: Sequence[Column], name: str) -> Da
 
 
 def dense_rank_rows(df: DataFrame, order_by: Sequence[Column], name: str = "rank",
-                    partition_by: Sequence[str] = ()) -> DataFrame:
+                    partition_by: Sequence[str] = (),
+                    local_limit: int = LOCAL_RANK_ROWS) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order_by`` order.
 
     ``order_by`` must order rows totally (break every tie), so positions are
     deterministic.  With ``partition_by``, positions restart at 1 in each group.
+    The input is checkpointed first; when it has at most ``local_limit`` rows a
+    window function numbers them (one task, bounded), otherwise the
+    distributed numbering runs.
     """
     keys = [F.col(c) for c in partition_by]
-    ranked = _global_position(df, [*keys, *order_by], name)
+    pinned = materialize(df)
+    if pinned.limit(local_limit + 1).count() <= local_limit:
+        window = Window.partitionBy(*keys).orderBy(*order_by) if keys else Window.orderBy(*order_by)
+        return pinned.withColumn(name, F.row_number().over(window).cast("int"))
+    ranked = _global_position(pinned, [*keys, *order_by], name)
     if partition_by:
         starts = ranked.groupBy(*partition_by).agg(F.min(name).alias(_GROUP_START))
         ranked = (ranked.join(starts, list(partition_by))

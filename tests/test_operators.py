@@ -23,17 +23,18 @@ def test_dictionary_codes_and_unseen_value(spark):
     assert got == {1: 1, 2: 3, 3: 3}
 
 
-def test_dictionary_is_exact_and_dense(spark):
-    values = ["b", "B", "a ", "a", "é", "z", None, "a"]
+@pytest.mark.parametrize("local_limit", [1, 50_000])
+def test_dictionary_is_exact_and_dense(spark, local_limit):
+    values = ["b", "B", "a ", "a", "\u00e9", "z", None, "a", "\U0001F600", "\uFF5E"]
     df = spark.createDataFrame([(v, v) for v in values], "service string, flag string")
-    dictionary = category_dictionary(df, ["service", "flag"])
+    dictionary = category_dictionary(df, ["service", "flag"], local_limit=local_limit)
     for col in ("service", "flag"):
         rows = sorted((r["code"], r["value"]) for r in dictionary.where(F.col("column") == col).collect())
         assert [c for c, _ in rows] == list(range(len(rows)))
         assert [v for _, v in rows] == sorted({v for v in values if v is not None},
                                               key=lambda s: s.encode("utf-8"))
     assert arities(dictionary, ["service", "flag", "protocol_type"]) == {
-        "service": 6, "flag": 6, "protocol_type": 0}
+        "service": 8, "flag": 8, "protocol_type": 0}
 
 
 def test_moments_and_standardize(spark):

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -35,14 +37,18 @@ def test_samples_are_independent_of_the_split(spark):
     assert random_split(df, "conn_id").where("is_train").count() > 12000
 
 
-def test_rank_matches_a_window(spark):
+@pytest.mark.parametrize("local_limit", [10, 100_000])
+def test_rank_matches_a_window(spark, local_limit):
     rng = random.Random(4)
     rows = [(f"k{rng.randrange(50)}", rng.randrange(10), i) for i in range(3000)]
     df = spark.createDataFrame(rows, "g string, n int, id int").repartition(6)
     order = [F.col("n").desc(), F.col("id").asc()]
-    ours = {r["id"]: r["rank"] for r in dense_rank_rows(df, order, partition_by=["g"]).collect()}
+    ours = {r["id"]: r["rank"] for r in dense_rank_rows(
+        df, order, partition_by=["g"], local_limit=local_limit).collect()}
     window = Window.partitionBy("g").orderBy(*order)
     expect = {r["id"]: r["rk"] for r in df.withColumn("rk", F.row_number().over(window)).collect()}
     assert ours == expect
-    flat = {r["id"]: r["rank"] for r in dense_rank_rows(df, order).collect()}
+    flat = {r["id"]: r["rank"] for r in dense_rank_rows(df, order, local_limit=local_limit).collect()}
     assert sorted(flat.values()) == list(range(1, 3001))
+    by_order = sorted(rows, key=lambda r: (-r[1], r[2]))
+    assert [flat[r[2]] for r in by_order] == list(range(1, 3001))
