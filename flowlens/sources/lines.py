@@ -13,13 +13,11 @@ partitioning.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.text import last_field, strip_white_space
-from flowlens.functions.validation import is_blank, is_decimal
+from flowlens.functions.validation import DECIMAL_PATTERN, is_blank
 from flowlens.schema import CATEGORICAL_FEATURES, LABEL, LINE_FIELDS, NUMERIC_POSITIONS
 
 FIELDS = "_fields"
@@ -31,17 +29,35 @@ def _field(i: int) -> Column:
     return F.get(F.col(FIELDS), i)
 
 
+def _line_pattern() -> str:
+    """One regular expression for a whole valid line.
+
+    Numeric positions must hold a decimal number, the other fields any text
+    without a comma.  Fields cannot contain commas, so matching is linear in
+    the length of the line.
+    """
+    number = DECIMAL_PATTERN.strip("^$")
+    fields = [number if i in NUMERIC_POSITIONS else "[^,]*" for i in range(len(LINE_FIELDS))]
+    return "^" + ",".join(fields) + "$"
+
+
+LINE_PATTERN = _line_pattern()
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add the split fields and ``reason`` (null for a valid line)."""
-    fields = F.split(F.col("line"), ",", -1)
-    numbers_ok = reduce(lambda a, b: a & b,
-                        [is_decimal(F.get(fields, i)) for i in NUMERIC_POSITIONS])
+    """Add the split fields and ``reason`` (null for a valid line).
+
+    A line with exactly 41 commas and a non-matching numeric field is a
+    ``bad_number``; the comma count decides ``field_count`` without splitting.
+    """
+    line = F.col("line")
+    commas = F.length(line) - F.length(F.translate(line, ",", ""))
     reason = (
-        F.when(is_blank(F.col("line")), F.lit("blank"))
-        .when(F.size(fields) != len(LINE_FIELDS), F.lit("field_count"))
-        .when(~numbers_ok, F.lit("bad_number"))
+        F.when(is_blank(line), F.lit("blank"))
+        .when(commas != F.lit(len(LINE_FIELDS) - 1), F.lit("field_count"))
+        .when(~F.coalesce(line.rlike(LINE_PATTERN), F.lit(False)), F.lit("bad_number"))
     )
-    return lines.withColumn(FIELDS, fields).withColumn(REASON, reason)
+    return lines.withColumn(REASON, reason).withColumn(FIELDS, F.split(line, ",", -1))
 
 
 def typed_columns() -> list[Column]:
@@ -98,11 +114,8 @@ def staged_lines(lines: DataFrame) -> DataFrame:
     """
     classified = classify_lines(lines)
     valid = F.col(REASON).isNull()
-    cols = [F.col("line_id")]
-    for i, name in enumerate(LINE_FIELDS):
-        raw = _field(i)
-        value = raw if (name in CATEGORICAL_FEATURES or name == LABEL) else raw.try_cast("double")
-        cols.append(F.when(valid, value).alias(name))
+    typed = classified.select("*", *typed_columns())
+    cols = [F.col("line_id")] + [F.when(valid, F.col(name)).alias(name) for name in LINE_FIELDS]
     cols += [
         F.when(~valid, F.col("file_name")).alias("file_name"),
         F.when(~valid, F.col("line_no")).alias("line_no"),
@@ -110,4 +123,4 @@ def staged_lines(lines: DataFrame) -> DataFrame:
         F.col(REASON),
         F.when(valid, F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
     ]
-    return classified.select(*cols)
+    return typed.select(*cols)
