@@ -20,8 +20,9 @@ from flowlens.schema import CATEGORICAL_FEATURES
 from flowlens.session import materialize
 
 # A dictionary this small is broadcast to the encoding join; a larger one is
-# joined by a shuffle on the value.
-BROADCAST_DICTIONARY_ROWS = 1_000_000
+# joined by a shuffle on the value.  Values can be long (unparsed service
+# strings run to hundreds of characters), so the bound stays modest.
+BROADCAST_DICTIONARY_ROWS = 100_000
 
 # Dictionaries up to this many values are numbered on the driver.
 LOCAL_DICTIONARY_ROWS = 50_000
@@ -45,7 +46,7 @@ def category_dictionary(df: DataFrame, columns: Sequence[str] = CATEGORICAL_FEAT
     bytes, the order Spark uses); a larger dictionary is numbered by the
     distributed ranking.
     """
-    values = materialize(category_values(df, columns))
+    values = materialize(category_values(df, columns), keep_in_memory=False)
     few = values.limit(local_limit + 1).collect()
     if len(few) <= local_limit:
         rows = []
@@ -53,7 +54,6 @@ def category_dictionary(df: DataFrame, columns: Sequence[str] = CATEGORICAL_FEAT
             names = sorted((r["value"] for r in few if r["column"] == c),
                            key=lambda v: v.encode("utf-8"))
             rows.extend((c, v, i) for i, v in enumerate(names))
-        values.unpersist()
         return df.sparkSession.createDataFrame(rows, "column string, value string, code int")
     ranked = dense_rank_rows(values, [F.col("value")], name="code", partition_by=["column"])
     return ranked.select("column", "value", (F.col("code") - 1).cast("int").alias("code"))

@@ -28,7 +28,7 @@ LOCAL_RANK_ROWS = 100_000
 
 def _global_position(df: DataFrame, order_by: Sequence[Column], name: str) -> DataFrame:
     ordered = df.orderBy(*order_by).withColumn(_ROW, F.monotonically_increasing_id())
-    pinned = materialize(ordered)
+    pinned = materialize(ordered, keep_in_memory=False)
     part = F.shiftright(F.col(_ROW), 33)
     sizes = pinned.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
@@ -53,7 +53,7 @@ def dense_rank_rows(df: DataFrame, order_by: Sequence[Column], name: str = "rank
     distributed numbering runs.
     """
     keys = [F.col(c) for c in partition_by]
-    pinned = materialize(df)
+    pinned = materialize(df, keep_in_memory=False)
     if pinned.limit(local_limit + 1).count() <= local_limit:
         window = Window.partitionBy(*keys).orderBy(*order_by) if keys else Window.orderBy(*order_by)
         return pinned.withColumn(name, F.row_number().over(window).cast("int"))

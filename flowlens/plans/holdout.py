@@ -129,7 +129,7 @@ def tree_holdout(df: DataFrame, key: str, features: Sequence[str], categorical:
     The dictionaries come from all rows of ``df``.  With ``reserve_unseen`` a
     null or unknown value gets its own extra category.
     """
-    dictionary = materialize(category_dictionary(df, categorical))
+    dictionary = category_dictionary(df, categorical)
     sizes = arities(dictionary, categorical)
     encoded = encode_categories(df, dictionary, categorical, sizes)
     coded = [f"{c}_code" if c in categorical else c for c in features]
@@ -140,7 +140,6 @@ def tree_holdout(df: DataFrame, key: str, features: Sequence[str], categorical:
     scored = tree_predictions(model, data, coded, out="_prediction", categorical=arity)
     counts, score_seconds = _timed(lambda: split_counts(scored, F.col("_prediction")))
     data.unpersist()
-    dictionary.unpersist()
     return HoldoutResult(**counts, fit_seconds=fit_seconds, score_seconds=score_seconds,
                          model=model)
 

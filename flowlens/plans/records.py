@@ -161,7 +161,7 @@ def category_arity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _encoded(spark: SparkSession, data_dir: str):
     conns = _conns(spark, data_dir)
-    dictionary = materialize(dictionary_of(conns.select(*CATEGORICAL_FEATURES)))
+    dictionary = dictionary_of(conns.select(*CATEGORICAL_FEATURES))
     sizes = arities(dictionary)
     return encode(conns, dictionary, CATEGORICAL_FEATURES, sizes), sizes
 
@@ -376,7 +376,7 @@ def classifier_report(spark: SparkSession, data_dir: str, seed: int = SEED,
     models and one aggregate counts them, so scoring is a single pass.
     """
     conns = _conns(spark, data_dir)
-    dictionary = materialize(dictionary_of(conns.select(*CATEGORICAL_FEATURES)))
+    dictionary = dictionary_of(conns.select(*CATEGORICAL_FEATURES))
     sizes = arities(dictionary)
     encoded = encode(conns, dictionary, CATEGORICAL_FEATURES, sizes)
     moments = fit_moments(numeric_rows(conns))
@@ -427,7 +427,6 @@ def classifier_report(spark: SparkSession, data_dir: str, seed: int = SEED,
     rows = [(name, n_test, int(counts[name]),
              (100.0 * counts[name] / n_test) if n_test else None) for name, _ in names]
     data.unpersist()
-    dictionary.unpersist()
     report = spark.createDataFrame(
         rows, "model string, n_test bigint, n_correct bigint, accuracy_pct double")
     return report, ReportTimings(fit_seconds, score_seconds)
