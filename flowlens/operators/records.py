@@ -1,14 +1,18 @@
 """Row sets every connection operator starts from.
 
 Records arrive with at-least-once delivery, so a connection can appear more
-than once as an exact copy.  ``connections`` keeps one row per id.  Spark plans
-the deduplication as a hash aggregate with a map-side partial step, so a
-connection repeated a huge number of times is collapsed inside each input task
-before the shuffle, and unused columns are pruned before it.
+than once, always as an exact copy.  ``connections`` keeps one row per id by
+a DISTINCT over the id and the columns a job needs: Spark plans it as a hash
+aggregate with a map-side partial step, so a connection repeated a huge number
+of times collapses inside each input task before the shuffle, and the scan
+reads only those columns.  (Deduplicating on the id alone would need
+``first()`` over string columns, which Spark can only run as a sort-based
+aggregate.)
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +21,15 @@ from pyspark.sql import functions as F
 from flowlens.schema import LABEL, NUMERIC_FEATURES, RECORD_ID
 
 
-def connections(records: DataFrame, key: str = RECORD_ID) -> DataFrame:
-    """One row per connection id (copies are identical, so any one is kept)."""
-    return records.dropDuplicates([key])
+def connections(records: DataFrame, key: str = RECORD_ID,
+                columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per connection id with ``key`` and ``columns`` (default: all columns).
+
+    Relies on copies being identical in every column, so a distinct row is a
+    distinct connection.
+    """
+    cols = list(records.columns) if columns is None else [key, *[c for c in columns if c != key]]
+    return records.select(*cols).distinct()
 
 
 def all_present(columns) -> Column:

@@ -34,7 +34,7 @@ from flowlens.operators.profiling import (
     category_counts, ranking, series_distance as distance_of_series, unknown_values,
     value_counts,
 )
-from flowlens.operators.records import connections, example_rows, numeric_rows
+from flowlens.operators.records import all_present, connections
 from flowlens.operators.sampling import (
     fresh_seed, hash_sample, hash_split, random_sample, random_split,
 )
@@ -55,8 +55,35 @@ SEED = 42
 DEFAULT_K = 10
 
 
-def _conns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return connections(read_records(spark, data_dir))
+def _conns(spark: SparkSession, data_dir: str, columns=None, where=None) -> DataFrame:
+    """One row per connection id, with ``columns``, among the records that pass ``where``.
+
+    Copies of a connection are identical, so filtering before deduplication
+    keeps the same connections as filtering after it, while the filter reaches
+    the Parquet scan and the shuffle carries only the rows that pass.
+    """
+    rows = read_records(spark, data_dir)
+    if where is not None:
+        rows = rows.where(where)
+    return connections(rows, KEY, columns)
+
+
+def _numeric(spark: SparkSession, data_dir: str, columns=NUMERIC_FEATURES) -> DataFrame:
+    """Numeric rows: connections whose 38 features are all present."""
+    return _conns(spark, data_dir, columns, all_present(NUMERIC_FEATURES))
+
+
+EXAMPLE_COLUMNS = (LABEL, *NUMERIC_FEATURES)
+
+
+def _examples(spark: SparkSession, data_dir: str, columns=EXAMPLE_COLUMNS) -> DataFrame:
+    """Examples: numeric rows with a class name."""
+    return _conns(spark, data_dir, columns, all_present([LABEL, *NUMERIC_FEATURES]))
+
+
+def _dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category dictionary of all records; copies do not change distinct values."""
+    return dictionary_of(read_records(spark, data_dir).select(*CATEGORICAL_FEATURES))
 
 
 # ---------------------------------------------------------------- cleaning
@@ -72,7 +99,7 @@ def dedup_conn_records(spark: SparkSession, data_dir: str, out: str | None = Non
 
 def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``label, n``: connections per exact class name (null is its own row)."""
-    return value_counts(_conns(spark, data_dir).select(LABEL), LABEL)
+    return value_counts(_conns(spark, data_dir, [LABEL]).select(LABEL), LABEL)
 
 
 def label_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,13 +114,15 @@ def label_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """``service, n``: service values the catalog does not list, with connection counts."""
-    conns = _conns(spark, data_dir).select("service")
+    conns = _conns(spark, data_dir, ["service"], F.col("service").isNotNull()).select("service")
     return unknown_values(conns, "service", read_service_catalog(spark, data_dir), "service")
 
 
 def series_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """``n_pairs, distance``: Euclidean distance of bytes sent and received per connection."""
-    return distance_of_series(_conns(spark, data_dir), "src_bytes", "dst_bytes")
+    both = F.col("src_bytes").isNotNull() & F.col("dst_bytes").isNotNull()
+    return distance_of_series(_conns(spark, data_dir, ["src_bytes", "dst_bytes"], both),
+                              "src_bytes", "dst_bytes")
 
 
 # ---------------------------------------------------------------- splits and samples
@@ -104,66 +133,63 @@ def train_test_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> Da
     return hash_split(ids, KEY, seed=seed).select(KEY, "u", "is_train")
 
 
-def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return example_rows(_conns(spark, data_dir))
-
-
 def split_label_counts(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """``is_train, target, n``: class balance on each side of the split."""
-    ex = hash_split(_examples(spark, data_dir).select(KEY, LABEL), KEY, seed=seed)
+    ex = hash_split(_examples(spark, data_dir, [LABEL]).select(KEY, LABEL), KEY, seed=seed)
     return ex.groupBy("is_train", binary_target(LABEL).alias("target")).agg(
         F.count(F.lit(1)).alias("n"))
 
 
 def random_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """``conn_id, is_train`` drawn independently per example, seed free."""
-    return random_split(_examples(spark, data_dir).select(KEY), KEY).select(KEY, "is_train")
+    return random_split(_examples(spark, data_dir, []), KEY).select(KEY, "is_train")
 
 
 def sample_assignments(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """``conn_id, v``: the reproducible 5% sample of numeric rows."""
-    rows = numeric_rows(_conns(spark, data_dir)).select(KEY)
+    rows = _numeric(spark, data_dir, [])
     return hash_sample(rows, KEY, fraction=0.05, seed=seed).select(KEY, "v")
 
 
 def random_sample_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """``conn_id``: a seed-free Bernoulli 5% sample of numeric rows."""
-    rows = numeric_rows(_conns(spark, data_dir)).select(KEY)
+    rows = _numeric(spark, data_dir, [])
     return random_sample(rows, KEY, fraction=0.05)
 
 
 # ---------------------------------------------------------------- features
 
 def binary_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    return binary_labels(_conns(spark, data_dir).select(KEY, LABEL), KEY)
+    return binary_labels(_conns(spark, data_dir, [LABEL], F.col(LABEL).isNotNull()), KEY)
 
 
 def numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return numeric(_conns(spark, data_dir), KEY)
+    return numeric(_numeric(spark, data_dir), KEY)
 
 
 def named_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return named(_conns(spark, data_dir), KEY)
+    return named(_numeric(spark, data_dir, EXAMPLE_COLUMNS), KEY)
 
 
 def labeled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labeled(_conns(spark, data_dir), KEY)
+    return labeled(_examples(spark, data_dir), KEY)
 
 
 def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """``column, value, code`` over all connections."""
-    return dictionary_of(_conns(spark, data_dir).select(*CATEGORICAL_FEATURES))
+    return _dictionary(spark, data_dir)
 
 
 def category_arity(spark: SparkSession, data_dir: str) -> DataFrame:
     return arity_table(category_dictionary(spark, data_dir))
 
 
-def _encoded(spark: SparkSession, data_dir: str):
-    conns = _conns(spark, data_dir)
-    dictionary = dictionary_of(conns.select(*CATEGORICAL_FEATURES))
+def _encoded(spark: SparkSession, data_dir: str, rows: DataFrame | None = None):
+    """``rows`` (default: all connections) with codes from the dictionary of all records."""
+    dictionary = _dictionary(spark, data_dir)
     sizes = arities(dictionary)
-    return encode(conns, dictionary, CATEGORICAL_FEATURES, sizes), sizes
+    rows = rows if rows is not None else _conns(spark, data_dir, CATEGORICAL_FEATURES)
+    return encode(rows, dictionary, CATEGORICAL_FEATURES, sizes), sizes
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +200,8 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    encoded, _ = _encoded(spark, data_dir)
+    encoded, _ = _encoded(spark, data_dir,
+                          _examples(spark, data_dir, (*EXAMPLE_COLUMNS, *CATEGORICAL_FEATURES)))
     return mixed(encoded, KEY)
 
 
@@ -182,13 +209,13 @@ def mixed_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """``position, feature, n, mean, stddev`` over the numeric rows."""
-    return moments_table(numeric_rows(_conns(spark, data_dir)))
+    return moments_table(_numeric(spark, data_dir))
 
 
 def standardized(spark: SparkSession, data_dir: str, keep_label: bool = False):
     """Materialized ``conn_id, z_0..z_37`` of the numeric rows, and their moments."""
-    rows = materialize(numeric_rows(_conns(spark, data_dir)).select(
-        KEY, *([LABEL] if keep_label else []), *NUMERIC_FEATURES))
+    columns = [LABEL, *NUMERIC_FEATURES] if keep_label else list(NUMERIC_FEATURES)
+    rows = materialize(_numeric(spark, data_dir, columns))
     moments = fit_moments(rows)
     z = materialize(rows.select(KEY, *([LABEL] if keep_label else []),
                                 *standardized_columns(moments)))
@@ -198,7 +225,7 @@ def standardized(spark: SparkSession, data_dir: str, keep_label: bool = False):
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """``conn_id, z``: the 38 standardized features of each numeric row."""
-    rows = numeric_rows(_conns(spark, data_dir))
+    rows = _numeric(spark, data_dir)
     moments = fit_moments(rows)
     return rows.select(KEY, F.array(*standardized_columns(moments)).alias("z"))
 
@@ -254,9 +281,8 @@ def svm_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _standardized_split(spark: SparkSession, data_dir: str, seed: int = SEED):
     """Training/test examples with z features; moments over all numeric rows."""
-    conns = _conns(spark, data_dir)
-    moments = fit_moments(numeric_rows(conns))
-    ex = example_rows(conns).select(KEY, binary_target(LABEL).alias("target"),
+    moments = fit_moments(_numeric(spark, data_dir))
+    ex = _examples(spark, data_dir).select(KEY, binary_target(LABEL).alias("target"),
                                     *standardized_columns(moments))
     return hash_split(ex, KEY, seed=seed).drop("u"), moments
 
@@ -282,7 +308,8 @@ def score_unlabelled_connections(spark: SparkSession, data_dir: str,
     The predictions are written as a table at ``out``; the written table is returned.
     """
     model = fit_svm(spark, data_dir)
-    rows = numeric_rows(_conns(spark, data_dir).where(F.col(LABEL).isNull()))
+    rows = _conns(spark, data_dir, NUMERIC_FEATURES,
+                  F.col(LABEL).isNull() & all_present(NUMERIC_FEATURES))
     margin = model.margin()
     scored = rows.select(KEY, margin.alias("margin"),
                          classify.positive_margin(margin).alias("prediction"))
@@ -318,9 +345,10 @@ def logistic_regression_predictions(spark: SparkSession, data_dir: str) -> DataF
 
 def _tree_inputs(spark: SparkSession, data_dir: str, seed: int = SEED):
     """Mixed examples split for the tree; codes from the dictionary of all connections."""
-    encoded, sizes = _encoded(spark, data_dir)
+    encoded, sizes = _encoded(spark, data_dir,
+                              _examples(spark, data_dir, (*EXAMPLE_COLUMNS, *CATEGORICAL_FEATURES)))
     coded = [f"{c}_code" if c in CATEGORICAL_FEATURES else c for c in MIXED_FEATURES]
-    ex = example_rows(encoded).select(KEY, binary_target(LABEL).alias("target"), *coded)
+    ex = encoded.select(KEY, binary_target(LABEL).alias("target"), *coded)
     split = materialize(hash_split(ex, KEY, seed=seed).drop("u"))
     arity = {f"{c}_code": sizes[c] + 1 for c in CATEGORICAL_FEATURES}
     return split, coded, arity
@@ -375,14 +403,14 @@ def classifier_report(spark: SparkSession, data_dir: str, seed: int = SEED,
     training rows; then one projection scores every test row with all five
     models and one aggregate counts them, so scoring is a single pass.
     """
-    conns = _conns(spark, data_dir)
-    dictionary = dictionary_of(conns.select(*CATEGORICAL_FEATURES))
+    dictionary = _dictionary(spark, data_dir)
     sizes = arities(dictionary)
-    encoded = encode(conns, dictionary, CATEGORICAL_FEATURES, sizes)
-    moments = fit_moments(numeric_rows(conns))
+    examples = _examples(spark, data_dir, (*EXAMPLE_COLUMNS, *CATEGORICAL_FEATURES))
+    encoded = encode(examples, dictionary, CATEGORICAL_FEATURES, sizes)
+    moments = fit_moments(_numeric(spark, data_dir))
     coded = [f"{c}_code" if c in CATEGORICAL_FEATURES else c for c in MIXED_FEATURES]
     z = z_names(len(NUMERIC_FEATURES))
-    ex = example_rows(encoded).select(
+    ex = encoded.select(
         KEY, binary_target(LABEL).alias("target"), *NUMERIC_FEATURES,
         *[f"{c}_code" for c in CATEGORICAL_FEATURES], *standardized_columns(moments))
     data = materialize(hash_split(ex, KEY, seed=seed).drop("u"))
