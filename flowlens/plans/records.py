@@ -549,6 +549,19 @@ def kmeans_random_start(spark: SparkSession, data_dir: str, k: int = DEFAULT_K)
     return model.centre_table(spark).withColumn("score", F.lit(score).cast("double"))
 
 
+def cluster_label_counts(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """``cluster, label, n``: connections per cluster of the k = 10 fit and exact class name.
+
+    Reads the clusters against the analysts' labels (null included), which
+    shows whether a cluster gathers one kind of traffic.
+    """
+    z, _ = standardized(spark, data_dir, keep_label=True)
+    features = z_names(len(NUMERIC_FEATURES))
+    model = cluster.fit_kmeans(z, KEY, features, k, seed=SEED)
+    assigned = model.annotate(z, keep=[LABEL])
+    return assigned.groupBy("cluster", LABEL).agg(F.count(F.lit(1)).alias("n"))
+
+
 def cluster_silhouette(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """``silhouette`` of the k = 10 assignment, squared Euclidean distance."""
     model, z = fit_kmeans(spark, data_dir, k)
