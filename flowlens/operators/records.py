@@ -1,13 +1,16 @@
 """Row sets every connection operator starts from.
 
 Records arrive with at-least-once delivery, so a connection can appear more
-than once, always as an exact copy.  ``connections`` keeps one row per id by
-a DISTINCT over the id and the columns a job needs: Spark plans it as a hash
-aggregate with a map-side partial step, so a connection repeated a huge number
-of times collapses inside each input task before the shuffle, and the scan
-reads only those columns.  (Deduplicating on the id alone would need
-``first()`` over string columns, which Spark can only run as a sort-based
-aggregate.)
+than once, always as an exact copy.  ``connections`` keeps one row per id
+with the columns a job needs, always as a hash aggregate with a map-side
+partial step: a connection repeated a huge number of times collapses inside
+each input task before the shuffle, and the scan reads only those columns.
+
+When every carried column has a fixed width (numbers, flags, times) the
+aggregate groups by the id alone and keeps ``first()`` of each column.
+``first()`` over a string would force a sort-based aggregate, so with
+strings it groups by all carried columns instead (a DISTINCT), which is the
+same because copies are identical.
 """
 
 from __future__ import annotations
@@ -17,10 +20,16 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowlens.schema import LABEL, NUMERIC_FEATURES, RECORD_ID
 
 
+# Column types an aggregation buffer holds in place (no sort-based fallback).
+FIXED_WIDTH = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
+               T.DoubleType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
 def connections(records: DataFrame, key: str = RECORD_ID,
                 columns: Sequence[str] | None = None) -> DataFrame:
     """One row per connection id with ``key`` and ``columns`` (default: all columns).
@@ -29,7 +38,10 @@ def connections(records: DataFrame, key: str = RECORD_ID,
     distinct connection.
     """
     cols = list(records.columns) if columns is None else [key, *[c for c in columns if c != key]]
-    return records.select(*cols).distinct()
+    chosen = records.select(*cols)
+    if all(isinstance(chosen.schema[c].dataType, FIXED_WIDTH) for c in cols):
+        return chosen.dropDuplicates([key])
+    return chosen.distinct()
 
 
 def all_present(columns) -> Column:
