@@ -44,11 +44,10 @@ def embedding_sweep(spark: SparkSession, data_dir: str, ks=(10, 20, 30), seed: i
         return []
     rows = materialize(rows)
     moments = fit_moments(rows, [f"x_{i}" for i in range(d)])
-    z = materialize(rows.select(KEY, *standardized_columns(moments)))
-    rows.unpersist()
+    z = rows.select(KEY, *standardized_columns(moments))
     usable = [k for k in ks if k <= moments.n]
     results = cluster.k_sweep(z, KEY, z_names(d), usable, seed=seed) if usable else []
-    z.unpersist()
+    rows.unpersist()
     return results
 
 

@@ -178,8 +178,7 @@ def kmeans_selection(spark: SparkSession, data_dir: str, max_k: int = 10,
     labels = materialize(raw_label_ranking(spark, data_dir), keep_in_memory=False)
     rows = materialize(valid_lines(spark, data_dir).select(KEY, *NUMERIC_FEATURES))
     moments = fit_moments(rows)
-    z = materialize(rows.select(KEY, *standardized_columns(moments)))
-    rows.unpersist()
+    z = rows.select(KEY, *standardized_columns(moments))
     salt = kmeans_salt(seed if seed is not None else fresh_seed())
     results = cluster.k_sweep(z, KEY, z_names(len(NUMERIC_FEATURES)), ks, salt=salt)
     best = cluster.best_of(results)

@@ -213,14 +213,16 @@ def feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardized(spark: SparkSession, data_dir: str, keep_label: bool = False):
-    """Materialized ``conn_id, z_0..z_37`` of the numeric rows, and their moments."""
+    """``conn_id, z_0..z_37`` of the numeric rows, their moments and the pinned rows.
+
+    The numeric rows are checkpointed once; ``z`` is a projection over them,
+    so every pass of a fit re-reads the pinned rows and recomputes ``z``.
+    """
     columns = [LABEL, *NUMERIC_FEATURES] if keep_label else list(NUMERIC_FEATURES)
     rows = materialize(_numeric(spark, data_dir, columns))
     moments = fit_moments(rows)
-    z = materialize(rows.select(KEY, *([LABEL] if keep_label else []),
-                                *standardized_columns(moments)))
-    rows.unpersist()
-    return z, moments
+    z = rows.select(KEY, *([LABEL] if keep_label else []), *standardized_columns(moments))
+    return z, moments, rows
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -468,57 +470,60 @@ def classifier_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- clustering
 
 def fit_kmeans(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = SEED):
-    """k-means on the standardized rows from hash-ordered starting rows."""
-    z, _ = standardized(spark, data_dir)
+    """k-means on the standardized rows from hash-ordered starting rows.
+
+    Returns the model, the standardized rows and the pinned rows under them.
+    """
+    z, _, pinned = standardized(spark, data_dir)
     features = z_names(len(NUMERIC_FEATURES))
-    return cluster.fit_kmeans(z, KEY, features, k, seed=seed), z
+    return cluster.fit_kmeans(z, KEY, features, k, seed=seed), z, pinned
 
 
 def kmeans_fit(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """``cluster, center`` of k-means with k = 10."""
-    model, z = fit_kmeans(spark, data_dir, k)
-    z.unpersist()
+    model, z, pinned = fit_kmeans(spark, data_dir, k)
+    pinned.unpersist()
     return model.centre_table(spark)
 
 
 def assign_clusters(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """``conn_id, cluster``: nearest centre of each standardized row."""
-    model, z = fit_kmeans(spark, data_dir, k)
+    model, z, pinned = fit_kmeans(spark, data_dir, k)
     return cluster.assign_clusters(z, KEY, model)
 
 
 def centroid_distance(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """``conn_id, cluster, distance`` to the row's own centre."""
-    model, z = fit_kmeans(spark, data_dir, k)
+    model, z, pinned = fit_kmeans(spark, data_dir, k)
     return cluster.centroid_distance(z, KEY, model)
 
 
 def clustering_score(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """``k, score, n``: mean unsquared distance of rows to their nearest centre."""
-    model, z = fit_kmeans(spark, data_dir, k)
+    model, z, pinned = fit_kmeans(spark, data_dir, k)
     score, n = cluster.clustering_score(z, model)
-    z.unpersist()
+    pinned.unpersist()
     return spark.createDataFrame([(k, score, n)], "k int, score double, n bigint")
 
 
 def sweep(spark: SparkSession, data_dir: str, max_k: int = DEFAULT_K, seed: int = SEED):
-    z, _ = standardized(spark, data_dir)
+    z, _, pinned = standardized(spark, data_dir)
     features = z_names(len(NUMERIC_FEATURES))
     results = cluster.k_sweep(z, KEY, features, list(range(10, max_k + 1, 10)), seed=seed)
-    return results, z
+    return results, z, pinned
 
 
 def k_sweep(spark: SparkSession, data_dir: str, max_k: int = 30) -> DataFrame:
     """``k, score`` for k = 10, 20, ... up to ``max_k``."""
-    results, z = sweep(spark, data_dir, max_k)
-    z.unpersist()
+    results, z, pinned = sweep(spark, data_dir, max_k)
+    pinned.unpersist()
     return spark.createDataFrame([(r.k, r.score) for r in results], "k int, score double")
 
 
 def best_k(spark: SparkSession, data_dir: str, max_k: int = 30) -> DataFrame:
     """``k, score`` of the sweep's lowest score, the smallest k on ties."""
-    results, z = sweep(spark, data_dir, max_k)
-    z.unpersist()
+    results, z, pinned = sweep(spark, data_dir, max_k)
+    pinned.unpersist()
     best = cluster.best_of(results)
     return spark.createDataFrame([(best.k, best.score)], "k int, score double")
 
@@ -529,7 +534,7 @@ def format_assignments(spark: SparkSession, data_dir: str, max_k: int = 30,
 
     The lines are written as a folder of text files at ``out``.
     """
-    results, z = sweep(spark, data_dir, max_k)
+    results, z, pinned = sweep(spark, data_dir, max_k)
     model = cluster.best_of(results).model
     sample = hash_sample(z, KEY, fraction=0.05, seed=SEED)
     lines = cluster.assignment_lines(sample, KEY, model, out="line")
@@ -541,11 +546,11 @@ def format_assignments(spark: SparkSession, data_dir: str, max_k: int = 30,
 
 def kmeans_random_start(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """``cluster, center, score``: k-means from k random rows, seed free."""
-    z, _ = standardized(spark, data_dir)
+    z, _, pinned = standardized(spark, data_dir)
     features = z_names(len(NUMERIC_FEATURES))
     model = cluster.fit_kmeans(z, KEY, features, k, salt=kmeans_salt(fresh_seed()))
     score, _ = cluster.clustering_score(z, model)
-    z.unpersist()
+    pinned.unpersist()
     return model.centre_table(spark).withColumn("score", F.lit(score).cast("double"))
 
 
@@ -555,7 +560,7 @@ def cluster_label_counts(spark: SparkSession, data_dir: str, k: int = DEFAULT_K)
     Reads the clusters against the analysts' labels (null included), which
     shows whether a cluster gathers one kind of traffic.
     """
-    z, _ = standardized(spark, data_dir, keep_label=True)
+    z, _, pinned = standardized(spark, data_dir, keep_label=True)
     features = z_names(len(NUMERIC_FEATURES))
     model = cluster.fit_kmeans(z, KEY, features, k, seed=SEED)
     assigned = model.annotate(z, keep=[LABEL])
@@ -564,10 +569,10 @@ def cluster_label_counts(spark: SparkSession, data_dir: str, k: int = DEFAULT_K)
 
 def cluster_silhouette(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """``silhouette`` of the k = 10 assignment, squared Euclidean distance."""
-    model, z = fit_kmeans(spark, data_dir, k)
+    model, z, pinned = fit_kmeans(spark, data_dir, k)
     assigned = materialize(model.annotate(z, keep=[KEY], with_features=True))
     value = cluster.silhouette(assigned, model.features, "cluster")
     assigned.unpersist()
-    z.unpersist()
+    pinned.unpersist()
     return spark.createDataFrame([(value,)], "silhouette double")
 
