@@ -8,18 +8,30 @@ checkpoint picks up only files that arrived since.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.plans.records import fit_svm
+from flowlens.schema import LINE_TABLE_SCHEMA
 from flowlens.session import output_path
-from flowlens.sources.tables import read_records
+from flowlens.sources.tables import read_records, table_path
 from flowlens.streaming import jobs
 
 
+def _table_stream(spark: SparkSession, data_dir: str, name: str, schema,
+                  max_files_per_trigger: int | None = None):
+    """Stream of a table's files: its folder, or the single file of that name."""
+    path = table_path(data_dir, name)
+    if os.path.isdir(path):
+        return jobs.file_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
+    return jobs.file_stream(spark, data_dir, schema, file_glob=os.path.basename(path),
+                            max_files_per_trigger=max_files_per_trigger)
+
+
 def _records(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None):
     schema = read_records(spark, data_dir).schema
-    return jobs.file_stream(spark, data_dir, schema, file_glob="conn_records.parquet",
-                            max_files_per_trigger=max_files_per_trigger)
+    return _table_stream(spark, data_dir, "conn_records", schema, max_files_per_trigger)
 
 
 def _locations(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -60,6 +72,6 @@ def stream_score_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_conn_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed valid lines written by the streaming ingest job."""
     table, checkpoint = _locations(spark, "stream-ingest")
-    stream = jobs.line_stream(spark, data_dir, file_glob="conn_lines.parquet")
+    stream = _table_stream(spark, data_dir, "conn_lines", LINE_TABLE_SCHEMA)
     jobs.ingest_lines(stream, table, checkpoint, available_now=True).finish()
     return jobs.typed_from(spark, table)
