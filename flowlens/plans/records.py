@@ -396,14 +396,21 @@ class ReportTimings:
     score_seconds: float
 
 
-def classifier_report(spark: SparkSession, data_dir: str, seed: int = SEED,
-                      forest_seed: int | None = None) -> tuple[DataFrame, ReportTimings]:
-    """Holdout accuracy of all five classifiers on one shared split.
+MODEL_COLUMNS = (("decision_tree", "p_tree"), ("random_forest", "p_forest"),
+                 ("logistic_regression", "p_logistic"), ("linear_svm", "p_svm"),
+                 ("linear_svm_standardized", "p_svm_z"))
+
+
+def score_all_models(spark: SparkSession, data_dir: str, seed: int = SEED,
+                     forest_seed: int | None = None):
+    """Fit the five classifiers on one shared split and score its test rows with all of them.
 
     One materialized table carries every example with its split flag, raw,
     coded and standardized features.  Each model is fitted once on its
-    training rows; then one projection scores every test row with all five
-    models and one aggregate counts them, so scoring is a single pass.
+    training rows; one projection then adds every model's prediction
+    (``p_tree``, ``p_forest``, ``p_logistic``, ``p_svm``, ``p_svm_z``) to the
+    test rows, so scoring is a single pass.  Returns the scored test rows,
+    the fitting seconds per model and the materialized examples.
     """
     dictionary = _dictionary(spark, data_dir)
     sizes = arities(dictionary)
@@ -442,26 +449,43 @@ def classifier_report(spark: SparkSession, data_dir: str, seed: int = SEED,
     scored = classify.tree_predictions(tree, test, coded, out="p_tree", categorical=arity)
     scored = classify.forest_vote(forest, scored, NUMERIC_FEATURES, out="p_forest")
     scored = scored.select(
-        "*",
+        KEY, "target", "p_tree", "p_forest",
         classify.positive_probability(logistic.margin()).alias("p_logistic"),
         classify.positive_margin(svm.margin()).alias("p_svm"),
         classify.positive_margin(svm_z.margin()).alias("p_svm_z"))
-    names = [("decision_tree", "p_tree"), ("random_forest", "p_forest"),
-             ("logistic_regression", "p_logistic"), ("linear_svm", "p_svm"),
-             ("linear_svm_standardized", "p_svm_z")]
+    return scored, fit_seconds, data
+
+
+def classifier_report(spark: SparkSession, data_dir: str, seed: int = SEED,
+                      forest_seed: int | None = None) -> tuple[DataFrame, ReportTimings]:
+    """Holdout accuracy of all five classifiers on one shared split, with timings."""
+    scored, fit_seconds, data = score_all_models(spark, data_dir, seed, forest_seed)
     start = time.perf_counter()
     counts = scored.agg(F.count(F.lit(1)).alias("n_test"), *[
-        F.count_if(F.col("target") == F.col(p)).alias(name) for name, p in names]).first()
+        F.count_if(F.col("target") == F.col(p)).alias(name) for name, p in MODEL_COLUMNS]).first()
     score_seconds = time.perf_counter() - start
     n_test = int(counts["n_test"])
     rows = [(name, n_test, int(counts[name]),
-             (100.0 * counts[name] / n_test) if n_test else None) for name, _ in names]
+             (100.0 * counts[name] / n_test) if n_test else None) for name, _ in MODEL_COLUMNS]
     data.unpersist()
     report = spark.createDataFrame(
         rows, "model string, n_test bigint, n_correct bigint, accuracy_pct double")
     return report, ReportTimings(fit_seconds, score_seconds)
 
 
+def classifier_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``model, target, prediction, n``: test rows per model and (truth, prediction) pair.
+
+    The counts behind precision and recall of each class, next to accuracy.
+    """
+    scored, _, _ = score_all_models(spark, data_dir)
+    per_model = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("model"), F.col(p).alias("prediction"))
+        for name, p in MODEL_COLUMNS])).alias("m")
+    pairs = scored.select("target", per_model).select("m.model", "target", "m.prediction")
+    return pairs.groupBy("model", "target", "prediction").agg(F.count(F.lit(1)).alias("n"))
+
+
 def classifier_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """``model, n_test, n_correct, accuracy_pct`` for the five classifiers."""
     return classifier_report(spark, data_dir)[0]
@@ -567,6 +591,21 @@ def cluster_label_counts(spark: SparkSession, data_dir: str, k: int = DEFAULT_K)
     return assigned.groupBy("cluster", LABEL).agg(F.count(F.lit(1)).alias("n"))
 
 
+def kmeans_outliers(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
+                    top: int = 100) -> DataFrame:
+    """``conn_id, cluster, distance, rank``: the ``top`` connections farthest from their centre.
+
+    A triage list under the k = 10 fit; ties in distance go to the smaller id.
+    Spark keeps only the best ``top`` rows per task before merging them.
+    """
+    model, z, _ = fit_kmeans(spark, data_dir, k)
+    distances = cluster.centroid_distance(z, KEY, model)
+    order = [F.col("distance").desc(), F.col(KEY).asc()]
+    ranked = distances.orderBy(*order).limit(top).collect()
+    rows = [(r[KEY], r["cluster"], r["distance"], i + 1) for i, r in enumerate(ranked)]
+    return spark.createDataFrame(rows, f"{KEY} bigint, cluster int, distance double, rank int")
+
+
 def cluster_silhouette(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """``silhouette`` of the k = 10 assignment, squared Euclidean distance."""
     model, z, pinned = fit_kmeans(spark, data_dir, k)

@@ -128,3 +128,25 @@ def test_embedding_sweep(spark, data_root):
     rows = embeddings.embeddings_k_sweep(spark, os.path.join(data_root, "sf0.01")).collect()
     assert sorted(r["k"] for r in rows) == [10, 20, 30]
     assert all(r["score"] >= 0 for r in rows)
+
+
+def test_confusion_counts_add_up(spark, small_dir):
+    counts = records.classifier_confusion_counts(spark, small_dir).collect()
+    svm = records.svm_accuracy(spark, small_dir).first()
+    per_model = {}
+    for r in counts:
+        per_model.setdefault(r["model"], []).append(r)
+    assert len(per_model) == 5
+    for rows in per_model.values():
+        assert sum(r["n"] for r in rows) == svm["n_test"]
+    svm_rows = per_model["linear_svm"]
+    assert sum(r["n"] for r in svm_rows if r["target"] == r["prediction"]) == svm["n_correct"]
+
+
+def test_outliers_are_the_farthest_rows(spark, small_dir):
+    top = records.kmeans_outliers(spark, small_dir).orderBy("rank").collect()
+    everyone = records.centroid_distance(spark, small_dir).collect()
+    expect = sorted(everyone, key=lambda r: (-r["distance"], r["conn_id"]))[:100]
+    assert [r["conn_id"] for r in top] == [r["conn_id"] for r in expect]
+    assert [r["rank"] for r in top] == list(range(1, len(expect) + 1))
+    assert all(a["distance"] >= b["distance"] for a, b in zip(top, top[1:]))
