@@ -92,3 +92,22 @@ def test_stream_ingest_matches_batch_ingest(spark, small_dir):
     assert typed.exceptAll(batch.typed(spark)).count() == 0
     assert batch.typed(spark).exceptAll(typed).count() == 0
     assert quarantine.exceptAll(batch.quarantine(spark)).count() == 0
+
+
+def test_dedup_with_bounded_state(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="flowlens-retention-")
+    staging, inbox = os.path.join(work, "staging"), os.path.join(work, "inbox")
+    os.makedirs(staging)
+    os.makedirs(inbox)
+    files = stage_batches(os.path.join(small_dir, "conn_records.parquet"), staging, "records", 4)
+    schema = read_records(spark, small_dir).schema
+    table, checkpoint = jobs.checkpoint_paths(os.path.join(work, "dedup"))
+    for part in (files[:2], files[2:]):
+        arrive(part, inbox)
+        stream = jobs.file_stream(spark, inbox, schema, max_files_per_trigger=1)
+        jobs.dedup_records(stream, table, checkpoint, retention="30 days",
+                           available_now=True).finish()
+    batch = read_records(spark, small_dir).dropDuplicates(["conn_id"])
+    got = spark.read.parquet(table)
+    assert got.count() == batch.count() == got.select("conn_id").distinct().count()
+    assert got.exceptAll(batch).count() == 0
