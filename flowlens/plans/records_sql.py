@@ -144,8 +144,6 @@ def _z(i: int, c: str) -> str:
             f"ELSE (CAST(t.{q(c)} AS DOUBLE) - mom.m{i}) / mom.s{i} END")
 
 
-Z_COLUMNS = ", ".join(f"{_z(i, c)} AS z{i}" for i, c in enumerate(NUMERIC_FEATURES))
-
 STANDARDIZE_FEATURES = (
     f"WITH {CONNS}, {NUMERIC_ROWS}, {_MOMENTS} SELECT t.conn_id, ["
     + ", ".join(_z(i, c) for i, c in enumerate(NUMERIC_FEATURES))
