@@ -117,3 +117,14 @@ def test_text_exports_round_trip(spark, small_dir, tmp_path):
     assert seen == {(r["file_name"], r["line_no"], r["line"]) for r in table}
     assert typed_lines(read_text_lines(spark, str(tmp_path))).count() == typed_lines(
         read_lines(spark, small_dir)).count()
+
+
+def test_text_exports_keep_blank_lines_and_carriage_returns(spark, tmp_path):
+    from flowlens.sources.tables import read_text_lines
+
+    (tmp_path / "a.csv").write_bytes(b"x,y\n\nz\r\n\n")
+    (tmp_path / "b.csv").write_bytes(b"last line without newline")
+    got = {(r["file_name"].rsplit("/", 1)[-1], r["line_no"]): r["line"]
+           for r in read_text_lines(spark, str(tmp_path)).collect()}
+    assert got == {("a.csv", 1): "x,y", ("a.csv", 2): "", ("a.csv", 3): "z\r", ("a.csv", 4): "",
+                   ("b.csv", 1): "last line without newline"}
