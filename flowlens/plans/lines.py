@@ -176,6 +176,8 @@ def kmeans_selection(spark: SparkSession, data_dir: str, max_k: int = 10,
     if not ks:
         raise ValueError("max_k must be at least 10")
     labels = materialize(raw_label_ranking(spark, data_dir), keep_in_memory=False)
+    top = labels.orderBy("rank").limit(20).collect()
+    log.info("label counts, largest first: %s", ", ".join(f"{r[LABEL]!r} {r['n']}" for r in top))
     rows = materialize(valid_lines(spark, data_dir).select(KEY, *NUMERIC_FEATURES))
     moments = fit_moments(rows)
     z = rows.select(KEY, *standardized_columns(moments))
