@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.llm.jaccard_join import near_duplicates
 from flowlens.llm.line_windows import remove_repeated_windows
 from flowlens.llm.top_k import top_k
 from flowlens.sources.tables import read_table
@@ -22,3 +23,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the three-line passages that an earlier document has."""
     return remove_repeated_windows(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, by its smallest id."""
+    return near_duplicates(read_table(spark, data_dir, "documents"))
