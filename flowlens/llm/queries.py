@@ -6,15 +6,30 @@ vector or found pair.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.llm.byte_bpe import Vocabulary, read_ranks, round_trip_digests
 from flowlens.llm.jaccard_join import near_duplicates
+from flowlens.llm.language_id import fit_language_model, predict_language
+from flowlens.llm.license_scan import scan_licenses
 from flowlens.llm.line_windows import remove_repeated_windows
 from flowlens.llm.top_k import top_k
 from flowlens.sources.tables import read_table
 
 
+def vocabulary_50k(folder: str | None = None) -> Vocabulary:
+    """The 50k byte-level vocabulary in ``folder``, or in the one that TOKENIZER_DIR names."""
+    return Vocabulary(read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
+
+
+def held_out(folds: int) -> Column:
+    """Whether a document is kept from training: one in ``folds``, by the checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 1, F.lit(False))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best inner products of every vector whose id is divisible by 50."""
     return top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
@@ -28,3 +43,21 @@ def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, by its smallest id."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones that aren't held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_language_model(docs.where(~held_out(3)))
+    return predict_language(docs.select("doc_id", held_out(3).alias("held_out"), "text"), model, keep_text=False)
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts and digests of the ids and the decoded bytes of every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return round_trip_digests(docs, vocabulary_50k(), keep_text=False)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return scan_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"), keep_text=False)

@@ -7,12 +7,13 @@ has; only a single text longer than that makes a larger piece.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 CHUNK_BYTES = 2 << 20
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
@@ -151,6 +152,32 @@ def distinct_per_text(values: Words) -> Words:
 
 
 def sum_per_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Sums of ``values`` between consecutive bounds, 0 where there is none."""
-    total = np.concatenate([np.zeros((1, *values.shape[1:]), values.dtype), np.cumsum(values, axis=0)])
-    return total[first[1:]] - total[first[:-1]]
+    """Sums of ``values`` between consecutive bounds, which cover all of them; 0 for none."""
+    out = np.zeros(len(first) - 1, values.dtype)
+    filled = first[1:] > first[:-1]
+    if filled.any():
+        out[filled] = np.add.reduceat(values, first[:-1][filled])
+    return out
+
+
+def add_text_columns(docs: DataFrame, text_col: str, results: dict[str, str],
+                     compute: Callable[[pa.Array], Iterable[tuple[int, int, list[pa.Array]]]],
+                     keep_text: bool = True) -> DataFrame:
+    """``docs`` with columns ``results`` (names and SQL types) computed from whole texts.
+
+    ``compute`` gets the texts of a batch and gives, for consecutive ranges of its rows,
+    the arrays of the new columns.  Columns of the same names are replaced.
+    """
+    needed = [c for c in docs.columns if c not in results or c == text_col]
+    kept = [c for c in needed if c not in results and (keep_text or c != text_col)]
+    text_at, kept_at = needed.index(text_col), [needed.index(c) for c in kept]
+
+    def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop, new in compute(batch.column(text_at)):
+                part = batch.slice(start, stop - start)
+                yield pa.RecordBatch.from_arrays([*(part.column(i) for i in kept_at), *new], [*kept, *results])
+
+    columns = [docs[f"`{c}`"] for c in needed]
+    fields = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept]
+    return docs.select(*columns).mapInArrow(each, ", ".join([*fields, *(f"{c} {k}" for c, k in results.items())]))
