@@ -12,13 +12,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.llm.byte_bpe import Vocabulary, read_ranks, round_trip_digests
+from flowlens.llm.hashed_linear import with_texts
 from flowlens.llm.jaccard_join import near_duplicates
 from flowlens.llm.language_id import fit_language_model, predict_language
 from flowlens.llm.license_scan import scan_licenses
 from flowlens.llm.line_windows import remove_repeated_windows
+from flowlens.llm.maxent_lm import score_texts
+from flowlens.llm.mixing import drawn, mix_to_targets
 from flowlens.llm.top_k import top_k
+from flowlens.llm.vector_dedup import near_duplicate_vectors
+from flowlens.llm.weak_labels import classify_quality
 from flowlens.sources.tables import read_table
 
+#: The shares of tokens that good, poor and toxic documents should have in a mixture.
+TARGET_SHARES = {"good": 0.95, "poor": 0.04, "toxic": 0.01}
+#: Labelled documents that terms of abuse are learned from, at most.
+LABELLED_ROWS = 100_000
+
 
 def vocabulary_50k(folder: str | None = None) -> Vocabulary:
     """The 50k byte-level vocabulary in ``folder``, or in the one that TOKENIZER_DIR names."""
@@ -61,3 +71,42 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return scan_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"), keep_text=False)
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of every document, learned from those that aren't held out."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_texts(docs.select("doc_id", "text", (~held_out(5)).alias("training")), "training")
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of vectors with a cosine of 0.9 or more."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def domain_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The domain of each labelled document: toxic, poor or good."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
+    return read_table(spark, data_dir, "labels").select("doc_id", domain.alias("domain")).where("domain is not null")
+
+
+def mix_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The rate at which to keep each of ``docs``, and whether it is drawn at that rate."""
+    texts = read_table(spark, data_dir, "documents")
+    labelled = with_texts(domain_labels(spark, data_dir), texts, "doc_id", "text")
+    return mix_to_targets(docs, labelled, TARGET_SHARES).withColumn("kept", drawn(F.col("doc_id"), F.col("rate")))
+
+
+def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rates that give good, poor and toxic documents their target shares of tokens."""
+    return mix_documents(spark, read_table(spark, data_dir, "documents").select("doc_id", "text"), data_dir)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chances that each document is junk or toxic, and whether to keep it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labelled = with_texts(read_table(spark, data_dir, "labels").select("doc_id", "toxic"), docs, "doc_id", "text",
+                          LABELLED_ROWS)
+    return classify_quality(docs, labelled, keep_text=False)
