@@ -90,11 +90,25 @@ def fit_multipliers(rows: DataFrame, targets: np.ndarray) -> np.ndarray:
     return best
 
 
+def reachable_shares(rows: DataFrame, shares: np.ndarray) -> np.ndarray:
+    """``shares``, less for domains that are too scarce beside the most wanted one.
+
+    Without this, that one's documents would be dropped to make up for what is missing.
+    """
+    there = np.array(rows.agg(*(F.coalesce(F.sum(F.col("n_words") * F.get("membership", i)), F.lit(0.0))
+                                for i in range(len(shares)))).first(), float)
+    most = int(shares.argmax())
+    if there[most] > 0:
+        shares = np.minimum(shares / shares[most], there / there[most])
+    return shares / shares.sum()
+
+
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], domain_col: str = "domain",
                    text_col: str = "text") -> DataFrame:
     """``docs`` without texts, with ``n_words``, ``membership`` and ``rate``.
 
-    ``targets`` has the wanted share of each domain; shares are scaled to sum to 1.
+    ``targets`` has the wanted share of each domain; shares are scaled to sum to 1.  A
+    domain that is too scarce for its share is kept whole, as is the most wanted one.
     Defined cases: without labelled rows all domains are equally likely, and rates come as
     near to the targets as that allows; an empty table stays empty; columns of the new
     names are replaced, others pass through.
@@ -102,6 +116,7 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     shares = np.array(list(targets.values()), float)
     shares /= shares.sum()
     rows = materialize(domain_memberships(docs, labelled, list(targets), domain_col, text_col), keep_in_memory=False)
+    shares = reachable_shares(rows, shares)
     multipliers = fit_multipliers(rows, shares)
     moved = [(F.get("membership", i) - float(s)) * float(m) for i, (s, m) in enumerate(zip(shares, multipliers))]
     rate = F.least(F.greatest(1 - sum(moved), F.lit(0.0)), F.lit(1.0))

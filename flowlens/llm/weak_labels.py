@@ -39,6 +39,8 @@ LEAST_PRECISION = 0.97
 MOST_FALSE = 0.002
 #: The most texts with a fault that a labeller may be thought to mark.
 MOST_TRUE = 0.9
+#: The largest chance of a fault in a text that no labeller marks.
+MOST_UNMARKED = 0.02
 _BITS = 20
 _BUCKETS = 1 << _BITS
 
@@ -102,6 +104,7 @@ def fault_chances(counts: np.ndarray, n_labellers: int, steps: int = 100) -> tup
         rates = np.clip(rates, [[0.02], [1e-6]], [[MOST_TRUE], [MOST_FALSE]])
         log = votes @ np.log(rates).T + (1 - votes) @ np.log(1 - rates).T + np.log(share)
         chance = 1 / (1 + np.exp(np.clip(log[:, 1] - log[:, 0], -500, 500)))
+        chance[0] = min(chance[0], MOST_UNMARKED)
     return chance, rates
 
 
