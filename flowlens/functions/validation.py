@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.text import WHITE_SPACE_CLASS
 
-# A decimal number: optional sign, digits with an optional fraction (or a bare
-# fraction), optional exponent.  Nothing empty, no spaces, no hex, ASCII digits.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A decimal number: optional sign, digits with an optional fraction, optional exponent.  Nothing empty, no spaces, no hex, ASCII digits.
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
 def is_decimal(field: Column) -> Column:

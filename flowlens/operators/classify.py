@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.vectors import dot, dot_sql, sql_name
-from flowlens.session import materialize, output_path
+from flowlens.session import materialize, scratch_path
 
 
 @dataclass(frozen=True)
@@ -213,7 +213,7 @@ def tree_structure(spark, model, features: Sequence[str]) -> DataFrame:
     (codes that go left); every node has its majority ``prediction``, Gini
     ``impurity`` and class counts of its training rows.
     """
-    path = output_path(spark, "tree-model")
+    path = scratch_path(spark, "tree-model")
     model.write().overwrite().save(path)
     nodes = spark.read.parquet(os.path.join(path, "data"))
     names = F.array(*[F.lit(f) for f in features])

@@ -14,18 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.operators.joins import join_small
 from flowlens.operators.ranking import dense_rank_rows
 from flowlens.schema import CATEGORICAL_FEATURES
-from flowlens.session import materialize
-
-# A dictionary this small is broadcast to the encoding join; a larger one is
-# joined by a shuffle on the value.  Values can be long (unparsed service
-# strings run to hundreds of characters), so the bound stays modest.
-BROADCAST_DICTIONARY_ROWS = 100_000
-
-# Dictionaries up to this many values are numbered on the driver.
-LOCAL_DICTIONARY_ROWS = 50_000
+from flowlens.session import scratch_path
 
 
 def category_values(df: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES) -> DataFrame:
@@ -37,26 +28,17 @@ def category_values(df: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES
             .where(F.col("value").isNotNull()).distinct())
 
 
-def category_dictionary(df: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES,
-                        local_limit: int = LOCAL_DICTIONARY_ROWS) -> DataFrame:
+def category_dictionary(df: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES) -> DataFrame:
     """``column, value, code`` for each distinct non-null value of each column.
 
-    The distinct values are checkpointed once.  When there are at most
-    ``local_limit`` of them, they are numbered on the driver (sorted by UTF-8
-    bytes, the order Spark uses); a larger dictionary is numbered by the
-    distributed ranking.
+    The dictionary is written as a table and read back, so that Spark knows its
+    size and chooses how to join it.
     """
-    values = materialize(category_values(df, columns), keep_in_memory=False)
-    few = values.limit(local_limit + 1).collect()
-    if len(few) <= local_limit:
-        rows = []
-        for c in columns:
-            names = sorted((r["value"] for r in few if r["column"] == c),
-                           key=lambda v: v.encode("utf-8"))
-            rows.extend((c, v, i) for i, v in enumerate(names))
-        return df.sparkSession.createDataFrame(rows, "column string, value string, code int")
-    ranked = dense_rank_rows(values, [F.col("value")], name="code", partition_by=["column"])
-    return ranked.select("column", "value", (F.col("code") - 1).cast("int").alias("code"))
+    ranked = dense_rank_rows(category_values(df, columns), [F.col("value")], name="code",
+                             partition_by=["column"])
+    path = scratch_path(df.sparkSession, "dictionary")
+    ranked.select("column", "value", (F.col("code") - 1).cast("int").alias("code")).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def category_arity(dictionary: DataFrame,
@@ -90,7 +72,6 @@ def encode_categories(df: DataFrame, dictionary: DataFrame,
     for c in columns:
         codes = dictionary.where(F.col("column") == F.lit(c)).select(
             F.col("value").alias(f"_{c}_value"), F.col("code").alias(f"_{c}_code"))
-        codes = join_small(codes, max_rows=BROADCAST_DICTIONARY_ROWS, known_rows=sizes[c])
         out = (out.join(codes, F.col(c) == F.col(f"_{c}_value"), "left")
                .withColumn(f"{c}_code",
                            F.coalesce(F.col(f"_{c}_code"), F.lit(sizes[c])).cast("int"))

@@ -9,13 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.operators.joins import join_small
 from flowlens.operators.ranking import dense_rank_rows
 from flowlens.schema import LABEL
 
-# Reference tables up to this many rows are broadcast to a join.
-BROADCAST_REFERENCE_ROWS = 100_000
-
 
 def value_counts(df: DataFrame, column: str = LABEL) -> DataFrame:
     """``column, n``: rows per exact value, null as its own value."""
@@ -35,8 +31,7 @@ def category_counts(label_counts: DataFrame, classes: DataFrame) -> DataFrame:
     A class name that is absent from the taxonomy (variants, null) counts
     under a null category.
     """
-    lookup = join_small(classes.select(F.col("label").alias("_label"), "category"),
-                        max_rows=BROADCAST_REFERENCE_ROWS)
+    lookup = classes.select(F.col("label").alias("_label"), "category")
     joined = label_counts.join(lookup, F.col(LABEL) == F.col("_label"), "left")
     return joined.groupBy("category").agg(F.sum("n").cast("bigint").alias("n"))
 
@@ -44,8 +39,7 @@ def category_counts(label_counts: DataFrame, classes: DataFrame) -> DataFrame:
 def unknown_values(df: DataFrame, column: str, known: DataFrame, known_column: str) -> DataFrame:
     """``column, n``: non-null values absent from ``known``, with their row counts."""
     counts = value_counts(df.where(F.col(column).isNotNull()), column)
-    lookup = join_small(known.select(F.col(known_column).alias("_known")).distinct(),
-                        max_rows=BROADCAST_REFERENCE_ROWS)
+    lookup = known.select(F.col(known_column).alias("_known"))
     return counts.join(lookup, F.col(column) == F.col("_known"), "left_anti")
 
 

@@ -2,15 +2,15 @@
 
 A window with no partition would move every row into one task.  Instead the
 rows are range-partitioned by the sort order, each row takes its index within
-its partition, and a small table of partition sizes (one row per partition, so
-its size is bounded by the partition count) turns local indexes into global
-ranks.  The sorted frame is checkpointed first so that the sizes and the final
-pass see the same partitions.
+its partition, and a small table of the rows that each partition holds of each
+group turns local indexes into ranks.  The sorted frame is checkpointed first
+so that the sizes and the final pass see the same partitions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,48 +19,29 @@ from flowlens.session import materialize
 
 _ROW = "_row_id"
 _PART = "_part"
-_OFFSET = "_offset"
-_GROUP_START = "_group_start"
-
-# Inputs up to this many rows are numbered by a window function in one task.
-LOCAL_RANK_ROWS = 100_000
-
-
-def _global_position(df: DataFrame, order_by: Sequence[Column], name: str) -> DataFrame:
-    ordered = df.orderBy(*order_by).withColumn(_ROW, F.monotonically_increasing_id())
-    pinned = materialize(ordered, keep_in_memory=False)
-    part = F.shiftright(F.col(_ROW), 33)
-    sizes = pinned.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFFSET))
-    local = F.col(_ROW) - F.shiftleft(F.col(_PART), 33)
-    return (
-        pinned.join(F.broadcast(offsets), part == F.col(_PART))
-        .withColumn(name, (F.col(_OFFSET) + local + 1))
-        .drop(_ROW, _PART, _OFFSET)
-    )
 
 
 def dense_rank_rows(df: DataFrame, order_by: Sequence[Column], name: str = "rank",
-                    partition_by: Sequence[str] = (),
-                    local_limit: int = LOCAL_RANK_ROWS) -> DataFrame:
+                    partition_by: Sequence[str] = ()) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order_by`` order.
 
     ``order_by`` must order rows totally (break every tie), so positions are
     deterministic.  With ``partition_by``, positions restart at 1 in each group.
-    The input is checkpointed first; when it has at most ``local_limit`` rows a
-    window function numbers them (one task, bounded), otherwise the
-    distributed numbering runs.
     """
-    keys = [F.col(c) for c in partition_by]
-    pinned = materialize(df, keep_in_memory=False)
-    if pinned.limit(local_limit + 1).count() <= local_limit:
-        window = Window.partitionBy(*keys).orderBy(*order_by) if keys else Window.orderBy(*order_by)
-        return pinned.withColumn(name, F.row_number().over(window).cast("int"))
-    ranked = _global_position(pinned, [*keys, *order_by], name)
-    if partition_by:
-        starts = ranked.groupBy(*partition_by).agg(F.min(name).alias(_GROUP_START))
-        ranked = (ranked.join(starts, list(partition_by))
-                  .withColumn(name, F.col(name) - F.col(_GROUP_START) + 1)
-                  .drop(_GROUP_START))
-    return ranked.withColumn(name, F.col(name).cast("int"))
+    keys = list(partition_by)
+    part = F.shiftright(F.col(_ROW), 33)
+    pinned = materialize(
+        df.orderBy(*keys, *order_by).withColumn(_ROW, F.monotonically_increasing_id())
+        .withColumn(_PART, part), keep_in_memory=False)
+    # as rows are sorted by group, this has a row a partition and a row a group at most
+    pieces = pinned.groupBy(_PART, *keys).agg(F.count(F.lit(1)).alias("_n"), F.min(_ROW).alias("_first"))
+    before = (Window.partitionBy(*keys).orderBy(_PART)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = pieces.select(
+        F.col(_PART).alias("_piece"), *[F.col(k).alias(f"_group_{k}") for k in keys], "_first",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_group_{k}")) for k in keys],
+                  F.col(_PART) == F.col("_piece"))
+    return (pinned.join(offsets, same)
+            .withColumn(name, (F.col("_offset") + F.col(_ROW) - F.col("_first") + 1).cast("int"))
+            .drop(_ROW, _PART, *offsets.columns))

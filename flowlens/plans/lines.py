@@ -10,7 +10,6 @@ accuracy_pct`` and times fitting and scoring separately.
 from __future__ import annotations
 
 import logging
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,14 +45,6 @@ class IngestOutput:
 
     root: str
 
-    @property
-    def typed_path(self) -> str:
-        return os.path.join(self.root, "status=valid")
-
-    @property
-    def quarantine_path(self) -> str:
-        return os.path.join(self.root, "status=rejected")
-
     def typed(self, spark: SparkSession) -> DataFrame:
         return (spark.read.parquet(self.root).where(F.col("status") == F.lit("valid"))
                 .select(KEY, *LINE_FIELDS))
@@ -76,7 +67,7 @@ def ingest_lines(lines: DataFrame, out: str) -> IngestOutput:
 
 def ingest_conn_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Typed valid lines of ``conn_lines``, read back from the written table."""
-    result = ingest_lines(read_lines(spark, data_dir), out or output_path(spark, "ingest"))
+    result = ingest_lines(read_lines(spark, data_dir), out or output_path(spark, "conn_lines_typed", data_dir))
     return result.typed(spark)
 
 
@@ -168,6 +159,7 @@ def kmeans_selection(spark: SparkSession, data_dir: str, max_k: int = 10,
                      seed: int | None = None) -> SelectionResult:
     """Profile labels, standardize valid lines, sweep k = 10, 20, ... <= max_k.
 
+    The counts of all labels are written as the table ``line_label_ranking``.
     Every fit starts from k randomly chosen lines (a fresh random salt unless
     ``seed`` is given) and runs at most 10 iterations; the best k has the
     lowest mean distance, the smallest k on ties.
@@ -175,9 +167,10 @@ def kmeans_selection(spark: SparkSession, data_dir: str, max_k: int = 10,
     ks = list(range(10, max_k + 1, 10))
     if not ks:
         raise ValueError("max_k must be at least 10")
-    labels = materialize(raw_label_ranking(spark, data_dir), keep_in_memory=False)
-    top = labels.orderBy("rank").limit(20).collect()
-    log.info("label counts, largest first: %s", ", ".join(f"{r[LABEL]!r} {r['n']}" for r in top))
+    ranking_path = output_path(spark, "line_label_ranking", data_dir)
+    write_table(raw_label_ranking(spark, data_dir), ranking_path)
+    labels = spark.read.parquet(ranking_path)
+    log.info("counts of all %d labels: %s", labels.count(), ranking_path)
     rows = materialize(valid_lines(spark, data_dir).select(KEY, *NUMERIC_FEATURES))
     moments = fit_moments(rows)
     z = rows.select(KEY, *standardized_columns(moments))
@@ -212,4 +205,4 @@ def export_assignments(selection: SelectionResult, out: str, seed: int = SEED,
 def export_cluster_assignments(spark: SparkSession, data_dir: str, max_k: int = 10,
                                out: str | None = None) -> DataFrame:
     selection = kmeans_selection(spark, data_dir, max_k)
-    return export_assignments(selection, out or output_path(spark, "assignments"))
+    return export_assignments(selection, out or output_path(spark, "line_assignments", data_dir))

@@ -90,7 +90,7 @@ def _dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_conn_records(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the records with one row per connection id and return the written table."""
-    out = out or output_path(spark, "conn_records_dedup")
+    out = out or output_path(spark, "conn_records_dedup", data_dir)
     write_table(_conns(spark, data_dir), out)
     return spark.read.parquet(out)
 
@@ -315,7 +315,7 @@ def score_unlabelled_connections(spark: SparkSession, data_dir: str,
     margin = model.margin()
     scored = rows.select(KEY, margin.alias("margin"),
                          classify.positive_margin(margin).alias("prediction"))
-    out = out or output_path(spark, "unlabelled_predictions")
+    out = out or output_path(spark, "unlabelled_predictions", data_dir)
     write_table(scored, out)
     return spark.read.parquet(out)
 
@@ -562,7 +562,7 @@ def format_assignments(spark: SparkSession, data_dir: str, max_k: int = 30,
     model = cluster.best_of(results).model
     sample = hash_sample(z, KEY, fraction=0.05, seed=SEED)
     lines = cluster.assignment_lines(sample, KEY, model, out="line")
-    out = out or output_path(spark, "cluster_assignment_lines")
+    out = out or output_path(spark, "cluster_assignment_lines", data_dir)
     written = materialize(lines, keep_in_memory=False)
     written.select("line").write.mode("overwrite").text(out)
     return written

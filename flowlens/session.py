@@ -8,6 +8,7 @@ files rather than a recomputation of the whole upstream plan.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -15,6 +16,11 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+#: Keeps the state of streams on disk, so it can outgrow an executor's memory.
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: The setting that names the folder for job outputs.
+OUTPUT_DIR = "spark.flowlens.output.dir"
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "flowlens") -> SparkSession:
@@ -27,32 +33,43 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
         .getOrCreate()
     )
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job outputs.
+    """The shared folder for checkpoints and intermediate tables.
 
     Taken from the session's checkpoint directory (``spark.checkpoint.dir`` or
-    ``SparkContext.setCheckpointDir``).  Only when neither is set, as in a local
-    test session, a fresh folder is created and registered.
+    ``SparkContext.setCheckpointDir``).  Only a local session may do without: it
+    gets a fresh temporary folder, which other machines could not see.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="flowlens-"))
+    if configured is None and not sc.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="flowlens-"))
     return sc.getCheckpointDir()
 
 
-def output_path(spark: SparkSession, name: str) -> str:
-    """A new, unique location under the shared folder for one job output."""
-    return os.path.join(shared_dir(spark), "outputs", f"{name}-{uuid.uuid4().hex[:12]}")
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new, unique location for an intermediate table of one run."""
+    return os.path.join(shared_dir(spark), "scratch", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def output_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Where the job ``name`` over ``data_dir`` leaves its output; a rerun replaces it.
+
+    The folder is set by ``spark.flowlens.output.dir``; without it, outputs stay
+    beside the session's checkpoints.
+    """
+    folder = spark.conf.get(OUTPUT_DIR, None) or os.path.join(shared_dir(spark), "outputs")
+    source = hashlib.sha256(data_dir.encode()).hexdigest()[:12]
+    return os.path.join(folder, f"{name}-{source}")
 
 
 def materialize(df: DataFrame, keep_in_memory: bool = True) -> DataFrame:

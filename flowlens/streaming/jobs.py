@@ -10,8 +10,8 @@ state in a checkpoint folder, and writes with exactly-once effect:
 
 Redelivered connections are dropped with streaming deduplication on the
 connection id.  Without ``retention`` the state keeps every id ever seen, so a
-copy that arrives days later is still dropped (use the RocksDB state store
-for large state).  With ``retention`` the state is bounded by a watermark on
+copy that arrives days later is still dropped; it is kept on disk by the
+RocksDB state store.  With ``retention`` the state is bounded by a watermark on
 ``ingest_ts``; copies that arrive later than that are no longer recognised.
 """
 
@@ -28,12 +28,14 @@ from pyspark.sql.streaming import StreamingQuery
 from flowlens.operators.classify import LinearModel, positive_margin
 from flowlens.operators.records import numeric_rows
 from flowlens.schema import LABEL, LINE_FIELDS, LINE_ID, LINE_TABLE_SCHEMA, RECORD_ID
+from flowlens.session import ROCKSDB_STATE
 from flowlens.sources.lines import staged_lines
 
 
 def file_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files arriving in ``folder`` as a stream, with a declared schema."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -119,7 +121,7 @@ def score_connections(stream: DataFrame, model: LinearModel, table: str, checkpo
                       retention: str | None = None,
                       available_now: bool = False) -> StreamOutput:
     """Append ``conn_id, margin, prediction`` once per connection with all features."""
-    rows = numeric_rows(once_per_connection(stream, retention), model.features)
+    rows = once_per_connection(numeric_rows(stream, model.features), retention)
     margin = model.margin()
     scored = rows.select(RECORD_ID, margin.alias("margin"),
                          positive_margin(margin).alias("prediction"))

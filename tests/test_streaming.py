@@ -111,3 +111,15 @@ def test_dedup_with_bounded_state(spark, small_dir):
     got = spark.read.parquet(table)
     assert got.count() == batch.count() == got.select("conn_id").distinct().count()
     assert got.exceptAll(batch).count() == 0
+
+
+def test_a_table_folder_behind_a_uri_is_read_whole_and_once(spark, small_dir, tmp_path):
+    from flowlens.plans import records, streams
+    from flowlens.sources.tables import read_records, table_path
+
+    read_records(spark, small_dir).repartition(5).write.parquet(table_path(str(tmp_path / "data"), "conn_records"))
+    uri = (tmp_path / "data").as_uri()
+    expected = {tuple(r) for r in records.label_counts(spark, uri).collect()}
+    for _ in range(2):  # the second run finds no new files and changes nothing
+        found = streams.stream_label_counts(spark, uri, job_dir=str(tmp_path / "job"), max_files_per_trigger=2)
+        assert {tuple(r) for r in found.collect()} == expected
