@@ -15,7 +15,7 @@ from flowlens.llm.jaccard_join import near_duplicates
 from flowlens.llm.language_id import UNDETERMINED, fit_language_model, predict_language
 from flowlens.llm.line_windows import remove_repeated_windows
 from flowlens.llm.queries import mix_documents, vocabulary_50k
-from flowlens.session import output_path
+from flowlens.session import scratch_path
 from flowlens.sources.tables import read_table
 
 #: The least probability of its language that a document needs to stay.
@@ -74,7 +74,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the documents of ``data_dir``."""
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        path = output_path(spark, f"corpus-{name}")
+        path = scratch_path(spark, f"corpus-{name}")
         stage(spark, docs, data_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

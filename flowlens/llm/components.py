@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from flowlens.session import materialize
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every ``src`` has one edge, and none of them is a ``dst``."""
+    ends = (edges.select(F.col("src").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into"))
+            .union(edges.select("dst", F.lit(0), F.lit(1))))
+    return ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into")).where("out > 1 - into").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` (the smallest node reachable) for every node of ``src, dst``.
 
@@ -19,14 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     current = materialize(edges.where("src != dst").select(
         F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct(),
         keep_in_memory=False)
-    state = None
-    while True:
-        mark = current.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
-        if mark == state or not mark[0]:
-            return (current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
-                    .union(current.select("dst", "dst")).groupBy("node")
-                    .agg(F.min("component").alias("component")))
-        state = mark
+    while not _only_stars(current):
         both = current.union(current.select("dst", "src"))
         smallest = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("low"))
         large = (current.select(F.col("dst").alias("at"), F.col("src").alias("far"))
@@ -37,3 +37,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = (large.join(lowest, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
                  .union(lowest.select("src", "low")).where("src != dst").distinct())
         current = materialize(small, keep_in_memory=False)
+    return (current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+            .union(current.select("dst", "dst").distinct()))

@@ -13,10 +13,10 @@ A set signs for its own band and the next, where its larger partners are.
   at the threshold is below one in a million.
 
 Signatures are shuffled packed in binary blocks, equal sets only once per task.  The sets
-that share a signature are first compared with one of them, the hub; the groups that this
-leaves in several components are then compared in full, in tiles, through parity sketches
-whose distance never exceeds the true one, and every surviving pair is verified on the
-whole texts.  Nothing is capped, and no group is loaded whole by one task.
+that share a signature are first compared with one of them, the hub.  Groups that this
+leaves in several components are then compared in full, in tiles.  All pairs are sifted by parity sketches, whose
+distance never exceeds the true one, and those that pass are verified on whole texts.
+Nothing is capped, and no group is loaded whole by one task.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ from flowlens.llm.text import (SPACED, Words, distinct_per_text, mixed, shingles
 from flowlens.session import materialize
 
 SINGLE = 64
-UNTOUCHED = 25
+UNTOUCHED = 18
 #: Packed signatures that a task gathers before it sends them on.
 FLUSH_SIGNATURES = 3_000_000
 #: Signatures that one bucket should hold on average.
@@ -45,6 +45,9 @@ BUCKET_SIGNATURES = 1_500_000
 TILE = 512
 #: Node ids of 8 bytes that may be broadcast: 16 MB; beyond that Spark shuffles them.
 BROADCAST_NODES = 2_000_000
+#: Rounds of comparing groups with a hub, each with another one, before they are
+#: compared in full.
+HUB_ROUNDS = 1
 NODE_SCHEMA = "id {}, n_shingles long, node long"
 
 
@@ -193,16 +196,15 @@ def _shared(packed: DataFrame) -> DataFrame:
         starts = np.flatnonzero(np.append(True, sigs[1:] != sigs[:-1])) if len(sigs) else np.empty(0, np.int64)
         count = np.diff(np.append(starts, len(sigs)))
         if not len(starts):
-            return pd.DataFrame({"grp": np.empty(0, np.int64), "node": np.empty(0, np.int64), "hub": np.empty(0, np.int64)})
+            return pd.DataFrame({"grp": np.empty(0, np.int64), "node": np.empty(0, np.int64)})
         name = mixed(np.add.reduceat(mixed(nodes.view(np.uint64)), starts) + count.astype(np.uint64))
         _, first = np.unique(name, return_index=True)
         chosen = np.zeros(len(starts), bool)
         chosen[first] = True
         keep = np.repeat(chosen & (count > 1), count)
-        return pd.DataFrame({"grp": np.repeat(name, count)[keep].view(np.int64), "node": nodes[keep],
-                             "hub": np.repeat(nodes[starts], count)[keep]})
+        return pd.DataFrame({"grp": np.repeat(name, count)[keep].view(np.int64), "node": nodes[keep]})
 
-    return packed.groupBy("bucket").applyInPandas(each, "grp long, node long, hub long")
+    return packed.groupBy("bucket").applyInPandas(each, "grp long, node long").distinct()
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -259,9 +261,9 @@ def _verified(pairs: DataFrame, docs: DataFrame, known: DataFrame, size: int, pe
 
 
 def parity_sketch(elements: np.ndarray) -> bytes:
-    """Per hash value whether it occurs an odd number of times, in twice as many bits as
-    there are elements, or more.  Each element in which two sets differ flips one bit."""
-    bits = max(64, 1 << (2 * len(elements) - 1).bit_length())
+    """Per hash value whether it occurs an odd number of times, in four times as many bits
+    as there are elements, or more.  Each element in which two sets differ flips one bit."""
+    bits = max(64, 1 << (4 * len(elements) - 1).bit_length())
     return np.packbits(np.bincount((elements & np.uint64(bits - 1)).astype(np.int64), minlength=bits) % 2 == 1,
                        bitorder="little").tobytes()
 
@@ -271,17 +273,26 @@ def folded(sketch: bytes, n_bytes: int) -> np.ndarray:
     return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint8).reshape(-1, n_bytes), axis=0)
 
 
-def close_pairs(labels: np.ndarray, sizes: np.ndarray, sketches: list[bytes], left: np.ndarray,
-                right: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
-    """(i, js): sets of different labels that the sketches can't tell to be too far apart."""
+def may_be_similar(apart: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of sizes ``a`` and ``b`` can be similar if ``apart`` elements differ at least."""
+    return (((100 + percent) * apart <= (100 - percent) * (a + b))
+            & (100 * np.minimum(a, b) >= percent * np.maximum(a, b)))
+
+
+def close_pairs(labels: np.ndarray, sizes: np.ndarray, sketches: list[bytes],
+                percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """(i, js): sets of different labels that the sketches can't tell to be too far apart.
+
+    One of two different labels isn't the most frequent, so only the others' sets are
+    compared with all.
+    """
     n_bytes = min(map(len, sketches))
     bits = np.stack([folded(x, n_bytes) for x in sketches]).view(np.uint64)
-    for i in left:
-        apart = np.bitwise_count(bits[right] ^ bits[i]).sum(axis=1, dtype=np.int64)
-        both = sizes[right] + sizes[i]
-        near = (100 + percent) * apart <= (100 - percent) * both
-        near &= 100 * np.minimum(sizes[right], sizes[i]) >= percent * np.maximum(sizes[right], sizes[i])
-        yield i, right[near & (labels[right] != labels[i])]
+    names, number = np.unique(labels, return_inverse=True)
+    for i in np.flatnonzero(number != np.bincount(number).argmax()):
+        apart = np.bitwise_count(bits ^ bits[i]).sum(axis=1, dtype=np.int64)
+        near = may_be_similar(apart, sizes, sizes[i], percent)
+        yield i, np.flatnonzero(near & (labels != labels[i]))
 
 
 def _sketched(texts: DataFrame, size: int) -> DataFrame:
@@ -313,42 +324,62 @@ def _whole_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         yield rest
 
 
-def _unsettled_pairs(shared: DataFrame, components: DataFrame, docs: DataFrame, known: DataFrame, size: int,
-                     percent: int) -> DataFrame:
-    """``hub, node`` pairs that share a signature, lie in different components and may be similar."""
-    labelled = materialize(
-        shared.select("grp", "node").distinct().join(components, "node", "left")
-        .select("grp", "node", F.coalesce("component", "node").alias("label")), keep_in_memory=False)
-    mixed_groups = (labelled.groupBy("grp").agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                                                F.count("*").alias("members"))
-                    .where("low != high")
-                    .select("grp", F.ceil(F.col("members") / TILE).cast("int").alias("blocks")))
-    members = materialize(labelled.join(mixed_groups, "grp"), keep_in_memory=False)
-    sketches = _sketched(_texts_of(members.select("node").distinct(), docs, known), size)
-    block = F.pmod(F.hash("node"), F.col("blocks"))
-    tiles = (members.withColumn("own", block)
+def _labelled(shared: DataFrame, components: DataFrame | None) -> DataFrame:
+    """``grp, node, label``: the component that each member of a group is in so far."""
+    if components is None:
+        return shared.withColumn("label", F.col("node"))
+    return (shared.join(components, "node", "left")
+            .select("grp", "node", F.coalesce("component", "node").alias("label")))
+
+
+def _hub_pairs(members: DataFrame, sketches: DataFrame, round_: int, percent: int) -> DataFrame:
+    """``hub, node``: each member and its group's hub, if labels differ and sketches are close."""
+    order = F.xxhash64("node", F.lit(round_))
+    hubs = (members.groupBy("grp").agg(F.min(F.struct(order.alias("at"), F.col("node").alias("hub"),
+                                                      F.col("label").alias("hub_label"))).alias("h"))
+            .select("grp", "h.hub", "h.hub_label"))
+    pairs = members.join(hubs, "grp").where("label != hub_label").select("hub", "node").distinct()
+    own = sketches.select("node", "n", "sketch")
+    hub = sketches.select(F.col("node").alias("hub"), F.col("n").alias("hub_n"), F.col("sketch").alias("hub_sketch"))
+
+    def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = batch.column("sketch").to_pylist(), batch.column("hub_sketch").to_pylist()
+            apart = np.empty(len(a), np.int64)
+            for i, (x, y) in enumerate(zip(a, b)):
+                n = min(len(x), len(y))
+                apart[i] = np.bitwise_count(folded(x, n) ^ folded(y, n)).sum()
+            near = may_be_similar(apart, batch.column("n").to_numpy(), batch.column("hub_n").to_numpy(), percent)
+            yield batch.select(["hub", "node"]).filter(pa.array(near))
+
+    return pairs.join(own, "node").join(hub, "hub").mapInArrow(each, "hub long, node long")
+
+
+def _tile_pairs(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """``hub, node``: all members of a group whose labels differ and whose sketches are close."""
+    split = (members.groupBy("grp").agg(F.min("label").alias("low"), F.max("label").alias("high"),
+                                        F.count("*").alias("members"))
+             .where("low != high")
+             .select("grp", F.ceil(F.col("members") / TILE).cast("int").alias("blocks")))
+    tiles = (members.join(split, "grp").withColumn("own", F.pmod(F.hash("node"), F.col("blocks")))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("node", "label", F.xxhash64("grp", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
-                     (F.col("own") <= F.col("other")).alias("is_left"), (F.col("own") >= F.col("other")).alias("is_right")))
+             .select("node", "label", F.xxhash64("grp", F.least("own", "other"), F.greatest("own", "other")).alias("cell")))
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_cells(batches):
-            cells, nodes, labels, sizes = (rows[c].to_numpy() for c in ("cell", "node", "label", "n"))
-            is_left, is_right, sketches = (rows[c].to_numpy() for c in ("is_left", "is_right", "sketch"))
+            cells, nodes, labels, sizes, sketches = (rows[c].to_numpy() for c in ("cell", "node", "label", "n", "sketch"))
             starts = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))
-            hubs, others = [], []
+            pairs = set()
             for a, b in zip(starts, np.append(starts[1:], len(cells))):
-                for i, js in close_pairs(labels[a:b], sizes[a:b], list(sketches[a:b]), np.flatnonzero(is_left[a:b]),
-                                         np.flatnonzero(is_right[a:b]), percent):
-                    hubs.extend([nodes[a + i]] * len(js))
-                    others.extend(nodes[a + js])
+                for i, js in close_pairs(labels[a:b], sizes[a:b], list(sketches[a:b]), percent):
+                    pairs.update((min(nodes[a + i], x), max(nodes[a + i], x)) for x in nodes[a + js])
+            hubs, others = zip(*pairs) if pairs else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(hubs, pa.int64()), pa.array(others, pa.int64())],
-                                             ["a", "b"])
+                                             ["hub", "node"])
 
-    return (tiles.join(sketches, "node").repartition("cell").sortWithinPartitions("cell")
-            .select("cell", "node", "label", "n", "is_left", "is_right", "sketch")
-            .mapInArrow(each, "a long, b long")
-            .select(F.least("a", "b").alias("hub"), F.greatest("a", "b").alias("node")).distinct())
+    return (tiles.join(sketches, "node").select("cell", "node", "label", "n", "sketch")
+            .repartition("cell").sortWithinPartitions("cell")
+            .mapInArrow(each, "hub long, node long").distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
@@ -374,12 +405,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shingles = rows.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = 1 + int(shingles * 0.7) // BUCKET_SIGNATURES
     shared = materialize(_shared(_packed_signatures(docs, size, buckets)), keep_in_memory=False)
-
-    pairs = shared.where("node != hub").select("hub", "node").distinct()
-    links = materialize(_verified(pairs, docs, known, size, percent), keep_in_memory=False)
-    unsettled = materialize(_unsettled_pairs(shared, connected_components(links), docs, known, size, percent),
+    sketches = materialize(_sketched(_texts_of(shared.select("node").distinct(), docs, known), size),
+                           keep_in_memory=False)
+
+    links = components = None
+    for round_ in range(HUB_ROUNDS + 1):
+        members = _labelled(shared, components)
+        pairs = (_hub_pairs(members, sketches, round_, percent) if round_ < HUB_ROUNDS
+                 else _tile_pairs(members, sketches, percent))
+        found = materialize(_verified(materialize(pairs, keep_in_memory=False), docs, known, size, percent),
                             keep_in_memory=False)
-    components = connected_components(links.union(_verified(unsettled, docs, known, size, percent)))
+        links = found if links is None else links.union(found)
+        components = connected_components(links)
 
     labelled = materialize(
         rows.join(components, "node", "left")
