@@ -156,7 +156,11 @@ def _tiles(vectors: DataFrame, centres: np.ndarray, overlap: int) -> DataFrame:
 
 
 def _link_tiles(vectors: DataFrame, centres: np.ndarray, overlap: int, least: float) -> DataFrame:
-    """``node, root, links`` of each tile: the links found there, each in one tile only."""
+    """``node, root, links`` of each tile.
+
+    ``root`` is the smallest node that any links in the tile reach; ``links`` counts those
+    that no other tile counts.
+    """
     tile = ["cell", "low", "high"]
     members = materialize(_tiles(vectors, centres, overlap), keep_in_memory=False)
 
@@ -185,7 +189,9 @@ def _link_tiles(vectors: DataFrame, centres: np.ndarray, overlap: int, least: fl
             first = np.where(both, cells[hits], np.iinfo(np.int64).max).min(axis=1) == cell
             here = (np.minimum(own[hits], own[i]) == low) & (np.maximum(own[hits], own[i]) == high)
             links[i] = copies[hits[first & here]].sum()
-            root[i] = min(i, hits.min())
+            joined = np.zeros(len(nodes), bool)
+            joined[root[hits]] = joined[root[i]] = True
+            root[joined[root]] = joined.argmax()
         return pd.DataFrame({"node": nodes, "root": nodes[root], "links": links})
 
     return (members.join(lists, "node").groupBy(*tile)

@@ -75,6 +75,14 @@ def test_vector_links_match_brute_force(spark):
     assert found == {i: (counts[i], expected[i], expected[i] == i) for i in range(n + 8)}
 
 
+def test_vectors_linked_only_through_a_later_one_are_one_group(spark):
+    apart = [[0.92 * (j == 0) + 0.39 * (j == i) for j in range(8)] for i in range(1, 7)]
+    rows = [(i, v) for i, v in enumerate([*apart, [1.0] + [0.0] * 7])]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found} == {
+        i: (6 if i == 6 else 1, 0, i == 0) for i in range(7)}
+
+
 def test_top_k_matches_brute_force_with_ties_to_smaller_ids(spark):
     vectors, rows = _vectors(spark)
     whole = np.floor(np.array(vectors) * 256).astype(int)
