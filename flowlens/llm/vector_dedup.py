@@ -9,8 +9,9 @@ from all its tiles are united.  Then each vector is searched for along these lis
 the tile's medoid and from its own neighbours, and as long as vectors in range turn up
 the search widens around them.  All cosines that decide a link are exact, in doubles.
 
-A sample of vectors is compared with all others by brute force; if the share of their
-links that was found is too small, the work is repeated with more overlap.
+A sample of vectors, large enough to hold many that have links, is compared with all others
+by brute force.  Where links are too scarce for that, made-up neighbours show how many
+pairs meet in a shard.  If either share is too small, the work is repeated with more overlap.
 """
 
 from __future__ import annotations
@@ -31,8 +32,10 @@ BLOCK_ROWS = 1000
 MAX_CENTRES = 1024
 #: Vectors that centres are fitted on, at most.
 SAMPLE_ROWS = 20_000
-#: Vectors that recall is measured on, and the least share of their links to be found.
-AUDIT_ROWS = 200
+#: Vectors with links that recall is measured on, vectors that are searched for them at
+#: most, and the least share of links to be found.
+AUDIT_LINKED = 100
+AUDIT_ROWS = 20_000
 LEAST_RECALL = 0.97
 DEGREE = 24
 POOL = 48
@@ -156,10 +159,10 @@ def _tiles(vectors: DataFrame, centres: np.ndarray, overlap: int) -> DataFrame:
 
 
 def _link_tiles(vectors: DataFrame, centres: np.ndarray, overlap: int, least: float) -> DataFrame:
-    """``node, root, links`` of each tile.
+    """``node, root, links, pairs`` of each tile.
 
     ``root`` is the smallest node that any links in the tile reach; ``links`` counts those
-    that no other tile counts.
+    that no other tile counts, and ``pairs`` does so with copies taken as one.
     """
     tile = ["cell", "low", "high"]
     members = materialize(_tiles(vectors, centres, overlap), keep_in_memory=False)
@@ -183,42 +186,67 @@ def _link_tiles(vectors: DataFrame, centres: np.ndarray, overlap: int, least: fl
         lists = np.full((len(nodes), max(1, *map(len, local))), -1)
         for i, x in enumerate(local):
             lists[i, :len(x)] = x
-        links, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+        links, pairs, root = *np.zeros((2, len(nodes)), np.int64), np.arange(len(nodes))
         for i, hits in in_range(vectors, lists, least) if len(nodes) > 1 else ():
             both = (cells[hits][:, :, None] == cells[i][None, None, :]).any(axis=2)
             first = np.where(both, cells[hits], np.iinfo(np.int64).max).min(axis=1) == cell
             here = (np.minimum(own[hits], own[i]) == low) & (np.maximum(own[hits], own[i]) == high)
-            links[i] = copies[hits[first & here]].sum()
+            links[i], pairs[i] = copies[hits[first & here]].sum(), (first & here).sum()
             joined = np.zeros(len(nodes), bool)
             joined[root[hits]] = joined[root[i]] = True
             root[joined[root]] = joined.argmax()
-        return pd.DataFrame({"node": nodes, "root": nodes[root], "links": links})
+        return pd.DataFrame({"node": nodes, "root": nodes[root], "links": links, "pairs": pairs})
 
     return (members.join(lists, "node").groupBy(*tile)
-            .applyInPandas(search, "node long, root long, links long"))
+            .applyInPandas(search, "node long, root long, links long, pairs long"))
 
 
-def _recall(vectors: DataFrame, links: DataFrame, n: int, least: float) -> float:
-    """The share of links found, by brute force on a sample of vectors against all."""
-    part = 2 ** 32 * min(1.0, AUDIT_ROWS / max(n, 1))
-    chosen = vectors.where(F.pmod(F.xxhash64("node", F.lit(3)), F.lit(2 ** 32)) < part).limit(2 * AUDIT_ROWS)
-    sample = chosen.select("node", "v").join(links, "node").toPandas()
+def meeting_share(sample: np.ndarray, centres: np.ndarray, overlap: int, least: float) -> float:
+    """The share of unit vectors that have a shard in common with a made-up neighbour.
+
+    The neighbour is just at the cosine ``least``, in the direction of another vector.
+    """
+    other = np.roll(sample, 1, axis=0)
+    aside = other - (other * sample).sum(axis=1, keepdims=True) * sample
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
+    own, near = (np.argsort(-(x @ centres.T), axis=1, kind="stable")[:, :overlap]
+                 for x in (sample, least * sample + math.sqrt(1 - least ** 2) * aside))
+    return float((own[:, :, None] == near[:, None, :]).any(axis=(1, 2)).mean())
+
+
+def _recall(vectors: DataFrame, found: DataFrame, n: int, centres: np.ndarray, overlap: int, least: float) -> float:
+    """The share of linked pairs found, by brute force on a sample of vectors against all.
+
+    It is the share of all pairs or the mean share of a vector, whichever is lower, so large
+    groups don't hide the losses of small ones.
+    """
+    linked = found.where("pairs > 0").count()
+    rows = min(AUDIT_ROWS, 2 * AUDIT_LINKED * n // max(linked, 1) + 1)
+    part = 2 ** 32 * min(1.0, rows / n)
+    chosen = vectors.where(F.pmod(F.xxhash64("node", F.lit(3)), F.lit(2 ** 32)) < part)
+    sample = chosen.select("node", "v").join(found, "node").toPandas()
     if not len(sample):
-        return 1.0
-    own, nodes = np.stack(sample["v"]), sample["node"].to_numpy()
+        return 0.0
+    own = np.stack(sample["v"])
+    shared = vectors.sparkSession.sparkContext.broadcast((own, sample["node"].to_numpy()))
 
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own, nodes = shared.value
         total = np.zeros(len(nodes), np.int64)
         for rows in batches:
-            if len(rows):
-                near = (np.stack(rows["v"]) @ own.T >= least) & (rows["node"].to_numpy()[:, None] != nodes)
-                total += (near * rows["copies"].to_numpy()[:, None]).sum(axis=0)
-        yield pd.DataFrame({"node": nodes, "true_links": total})
+            for at in range(0, len(rows), 500):
+                part = rows.iloc[at:at + 500]
+                near = np.stack(part["v"]) @ own.T >= least
+                total += (near & (part["node"].to_numpy()[:, None] != nodes)).sum(axis=0)
+        yield pd.DataFrame({"node": nodes[total > 0], "there": total[total > 0]})
 
-    true = (vectors.mapInPandas(count, "node long, true_links long").groupBy("node")
-            .agg(F.sum("true_links").alias("true_links")).toPandas().merge(sample, on="node"))
-    there = true["true_links"].sum()
-    return float(np.minimum(true["links"], true["true_links"]).sum() / there) if there else 1.0
+    true = (vectors.mapInPandas(count, "node long, there long").groupBy("node")
+            .agg(F.sum("there").alias("there")).toPandas().merge(sample, on="node"))
+    met = np.minimum(true["pairs"], true["there"])
+    share = float(min(met.sum() / true["there"].sum(), (met / true["there"]).mean())) if len(true) else 1.0
+    if len(true) >= AUDIT_LINKED or len(sample) == n:
+        return share
+    return min(share, meeting_share(own, centres, overlap, least))
 
 
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_id",
@@ -227,7 +255,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, id_col: str =
 
     ``n_links`` counts the other vectors at a cosine of ``least`` or more; ``component_id``
     is the smallest id that links reach, and the vector of that id is ``kept``.  ``recall``
-    is the measured share of links found, the same in all rows.
+    is the measured share of links found, the same in all rows; where links are scarce, it is
+    no more than the share of made-up neighbours at ``least`` that would have been compared.
 
     Defined cases: vectors that are null, empty, zero or hold null or non-finite components
     link with nothing; vectors of different lengths are not compared; equal vectors are
@@ -253,12 +282,12 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, id_col: str =
         while True:
             centres = fit_centres(sample, min(MAX_CENTRES, math.ceil(n * overlap / BLOCK_ROWS), len(sample)))
             found = materialize(_link_tiles(same, centres, overlap, least), keep_in_memory=False)
-            counted = found.groupBy("node").agg(F.sum("links").alias("links"))
-            recall = _recall(same, counted, n, least)
+            counted = found.groupBy("node").agg(F.sum("links").alias("links"), F.sum("pairs").alias("pairs"))
+            recall = _recall(same, counted, n, centres, overlap, least)
             if recall >= LEAST_RECALL or overlap >= len(centres):
                 break
             overlap *= 2
-        links.append(counted)
+        links.append(counted.select("node", "links"))
         edges.append(found.where("node != root").select(F.col("node").alias("src"), F.col("root").alias("dst")))
         recalls.append(recall)
     if not links:

@@ -6,7 +6,7 @@ from llm.samples import ODD_TEXTS, near_copies, table
 from flowlens.llm.components import connected_components
 from flowlens.llm.jaccard_join import near_duplicates
 from flowlens.llm.top_k import top_k
-from flowlens.llm.vector_dedup import near_duplicate_vectors
+from flowlens.llm.vector_dedup import LEAST_RECALL, fit_centres, meeting_share, near_duplicate_vectors
 
 
 def _components(ids, links):
@@ -83,6 +83,26 @@ def test_vectors_linked_only_through_a_later_one_are_one_group(spark):
         i: (6 if i == 6 else 1, 0, i == 0) for i in range(7)}
 
 
+def test_scarce_vector_links_are_not_lost_unnoticed(spark):
+    rng = np.random.default_rng(8)
+    unit = rng.normal(size=(4000, 32))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    aside = unit[20:40] - (unit[20:40] * unit[:20]).sum(axis=1, keepdims=True) * unit[:20]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = [*unit, *(0.905 * unit[:20] + np.sqrt(1 - 0.905 ** 2) * aside)]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = near_duplicate_vectors(table, overlap=1).where("not kept").collect()
+    assert {r.vec_id: r.component_id for r in found} == {4000 + i: i for i in range(20)}
+
+
+def test_made_up_neighbours_meet_less_often_with_little_overlap():
+    sample = np.random.default_rng(4).normal(size=(3000, 32))
+    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+    centres = fit_centres(sample, 200)
+    shares = [meeting_share(sample, centres, overlap, 0.9) for overlap in (1, 4, 200)]
+    assert shares[0] < LEAST_RECALL and shares[0] < shares[1] < shares[2] == 1
+
+
 def test_top_k_matches_brute_force_with_ties_to_smaller_ids(spark):
     vectors, rows = _vectors(spark)
     whole = np.floor(np.array(vectors) * 256).astype(int)
