@@ -145,7 +145,7 @@ def _packed_signatures(docs: DataFrame, size: int, buckets: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([b], pa.int64()), pa.array([(sigs & np.uint64(0xFFFFFFFF)).astype(np.uint32).tobytes()]),
                  pa.array([(sigs >> np.uint64(32)).astype(np.uint8).tobytes()]),
-                 pa.array([position.astype(np.uint16).tobytes()]), pa.array([nodes[members].tobytes()])],
+                 pa.array([position.astype(np.uint32).tobytes()]), pa.array([nodes[members].tobytes()])],
                 ["bucket", "low", "high", "member", "nodes"])
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,7 +179,7 @@ def _shared(packed: DataFrame) -> DataFrame:
     def each(rows: pd.DataFrame) -> pd.DataFrame:
         join = lambda name, kind: np.frombuffer(b"".join(rows[name]), kind)
         sigs = join("low", np.uint32).astype(np.uint64) | (join("high", np.uint8).astype(np.uint64) << np.uint64(32))
-        nodes = [np.frombuffer(n, np.int64)[np.frombuffer(m, np.uint16)]
+        nodes = [np.frombuffer(n, np.int64)[np.frombuffer(m, np.uint32)]
                  for n, m in zip(rows["nodes"], rows["member"])]
         nodes = np.concatenate(nodes)
         order = np.argsort(sigs, kind="stable")

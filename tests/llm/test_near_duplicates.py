@@ -53,6 +53,14 @@ def test_jaccard_join_of_repeated_rows_and_null_ids(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_jaccard_join_of_many_short_texts_in_one_task(spark):
+    n = 35_000
+    words = "concat_ws(' ', transform(sequence(1, 8), x -> concat('w', x, '_', id % {0})), if(id < {0}, null, 'end'))"
+    docs = spark.range(2 * n, numPartitions=1).selectExpr("id AS doc_id", words.format(n) + " AS text")
+    found = near_duplicates(docs)
+    assert found.where(f"component_id = doc_id % {n}").count() == 2 * n
+
+
 def _vectors(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(60, 16))
