@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.llm.text import (ALPHANUMERIC, SPACED, Chunk, Words, distinct_per_text, mixed, sum_per_text,
@@ -95,9 +95,23 @@ def fit(found: Words, targets: np.ndarray, steps: int = STEPS, shrink: float = 2
 
 def sampled(rows: DataFrame, key: str, limit: int = SAMPLE_ROWS) -> DataFrame:
     """At most ``limit`` rows, chosen by the hash of ``key``; all, if there are no more."""
-    part = 2 ** 32 * min(1.0, 0.95 * limit / max(rows.count(), 1))
-    chosen = F.pmod(F.xxhash64(key, F.lit(7)), F.lit(2 ** 32)) < (part if part < 0.95 * 2 ** 32 else 2 ** 32)
-    return rows.where(chosen).limit(limit)
+    return rows.where(_chosen(key, rows.count(), limit)).limit(limit)
+
+
+def sampled_texts(rows: DataFrame, text_col: str, limit: int = SAMPLE_ROWS) -> DataFrame:
+    """At most ``limit`` different texts that aren't null or empty, however often each occurs.
+
+    Repeats are dropped after the choice, so only chosen texts are shuffled.
+    """
+    texts = rows.select(text_col).where(F.length(text_col) > 0)
+    n = texts.agg(F.approx_count_distinct(F.xxhash64(text_col), 0.01)).first()[0]
+    return texts.where(_chosen(text_col, n, limit)).distinct().limit(limit)
+
+
+def _chosen(key: str, n: int, limit: int) -> Column:
+    """Whether the hash of ``key`` is among a share that leaves about ``limit`` of ``n`` keys."""
+    part = 2 ** 32 * min(1.0, 0.95 * limit / max(n, 1))
+    return F.pmod(F.xxhash64(key, F.lit(7)), F.lit(2 ** 32)) < (part if part < 0.95 * 2 ** 32 else 2 ** 32)
 
 
 def with_texts(labels: DataFrame, docs: DataFrame, key: str, text_col: str, limit: int = SAMPLE_ROWS) -> DataFrame:

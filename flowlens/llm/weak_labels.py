@@ -143,7 +143,7 @@ def classify_quality(docs: DataFrame, labelled: DataFrame, text_col: str = "text
                 (1 - bad) * (1 - abusive), bad * (1 - abusive), abusive)]
 
     targets = {"p_good": "double", "p_junk": "double", "p_toxic": "double"}
-    sample = add_text_columns(hashed_linear.sampled(docs.select(text_col), text_col), text_col, targets, label)
+    sample = add_text_columns(hashed_linear.sampled_texts(docs, text_col), text_col, targets, label)
     features = lambda chunk: hashed_linear.features(chunk, marks(chunk, terms.value))
     weights = spark.sparkContext.broadcast(hashed_linear.fit_on(sample, text_col, list(targets), features))
 

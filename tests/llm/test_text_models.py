@@ -7,6 +7,7 @@ import numpy as np
 from llm.samples import ODD_TEXTS, table, words
 from pyspark.sql import functions as F
 
+from flowlens.llm import hashed_linear
 from flowlens.llm.language_id import fit_language_model, predict_language
 from flowlens.llm.license_scan import scan_licenses
 from flowlens.llm.license_texts import PHRASES, TEMPLATES
@@ -101,6 +102,23 @@ def test_quality_of_unlabelled_texts(spark):
     assert classify_quality(docs.limit(0), docs.selectExpr("text", "true toxic").limit(0)).count() == 0
 
 
+def test_quality_is_learned_from_different_texts(spark, monkeypatch):
+    seen = []
+    fit_on = hashed_linear.fit_on
+    monkeypatch.setattr(hashed_linear, "fit_on", lambda sample, *rest: (
+        seen.extend(r.text for r in sample.select("text").collect()), fit_on(sample, *rest))[1])
+    texts = [text for _, text, _ in _kinds(random.Random(7))]
+    docs = table(spark, texts + [texts[0]] * 500 + [None, ""] * 200)
+    classify_quality(docs, docs.selectExpr("text", "true toxic").limit(0)).count()
+    assert sorted(seen) == sorted(set(texts))
+
+
+def test_text_samples_are_bounded_by_different_texts(spark):
+    docs = spark.range(20_000).selectExpr("if(id % 2 = 0, 'same', concat('text ', id)) AS text")
+    found = [r.text for r in hashed_linear.sampled_texts(docs, "text", 1000).collect()]
+    assert 850 < len(set(found)) == len(found) <= 1000
+
+
 def test_rates_give_each_domain_its_share(spark):
     rows = _kinds(random.Random(6))
     docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
