@@ -22,11 +22,14 @@ _PART = "_part"
 
 
 def dense_rank_rows(df: DataFrame, order_by: Sequence[Column], name: str = "rank",
-                    partition_by: Sequence[str] = ()) -> DataFrame:
+                    partition_by: Sequence[str] = (), kind: str = "int",
+                    size: str | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order_by`` order.
 
     ``order_by`` must order rows totally (break every tie), so positions are
     deterministic.  With ``partition_by``, positions restart at 1 in each group.
+    ``kind`` is the type of the positions; ``size`` names a column for the
+    number of rows in the group.
     """
     keys = list(partition_by)
     part = F.shiftright(F.col(_ROW), 33)
@@ -39,9 +42,12 @@ def dense_rank_rows(df: DataFrame, order_by: Sequence[Column], name: str = "rank
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = pieces.select(
         F.col(_PART).alias("_piece"), *[F.col(k).alias(f"_group_{k}") for k in keys], "_first",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy(*keys)).alias("_rows"))
     same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_group_{k}")) for k in keys],
                   F.col(_PART) == F.col("_piece"))
-    return (pinned.join(offsets, same)
-            .withColumn(name, (F.col("_offset") + F.col(_ROW) - F.col("_first") + 1).cast("int"))
-            .drop(_ROW, _PART, *offsets.columns))
+    numbered = pinned.join(offsets, same).withColumn(
+        name, (F.col("_offset") + F.col(_ROW) - F.col("_first") + 1).cast(kind))
+    if size:
+        numbered = numbered.withColumn(size, F.col("_rows"))
+    return numbered.drop(_ROW, _PART, *offsets.columns)
