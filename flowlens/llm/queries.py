@@ -19,6 +19,7 @@ from flowlens.llm.license_scan import scan_licenses
 from flowlens.llm.line_windows import remove_repeated_windows
 from flowlens.llm.maxent_lm import score_texts
 from flowlens.llm.mixing import drawn, mix_to_targets
+from flowlens.llm.secret_scan import scan_secrets, secret_digests
 from flowlens.llm.top_k import top_k
 from flowlens.llm.vector_dedup import near_duplicate_vectors
 from flowlens.llm.weak_labels import classify_quality
@@ -110,3 +111,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = with_texts(read_table(spark, data_dir, "labels").select("doc_id", "toxic"), docs, "doc_id", "text",
                           LABELLED_ROWS)
     return classify_quality(docs, labelled, keep_text=False)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passwords, keys and tokens in every document."""
+    return secret_digests(scan_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"), keep_text=False))

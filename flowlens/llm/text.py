@@ -78,10 +78,15 @@ class Chunk:
 
 @dataclass
 class Words:
-    """All words of a chunk in order; text i has words ``first[i]`` to ``first[i + 1]``."""
+    """All words of a chunk in order; text i has words ``first[i]`` to ``first[i + 1]``.
+
+    Words found in a text also have the byte ``start`` in the chunk and their ``size`` in bytes.
+    """
 
     hash: np.ndarray
     first: np.ndarray
+    start: np.ndarray | None = None
+    size: np.ndarray | None = None
 
     @property
     def per_text(self) -> np.ndarray:
@@ -105,23 +110,44 @@ def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
         start = stop
 
 
-def words_of(chunk: Chunk, letters: np.ndarray) -> Words:
-    """Hashes of the maximal runs of ``letters`` in the lower-cased texts."""
-    data = LOWER[chunk.data]
-    inside = letters[data]
+def _word_parts(inside: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Stretches of some megabytes that part between words; only a longer word makes a longer one."""
+    start = 0
+    while start < len(inside):
+        stop, gap = start, -1
+        while gap < 0 and stop < len(inside):
+            before, stop = stop, stop + CHUNK_BYTES
+            gaps = np.flatnonzero(~inside[before:stop])
+            gap = before + int(gaps[-1]) if len(gaps) else -1
+        end = len(inside) if stop >= len(inside) else gap + 1
+        yield start, end
+        start = end
+
+
+def words_of(chunk: Chunk, letters: np.ndarray, lower: bool = True) -> Words:
+    """Hashes of the maximal runs of ``letters`` in the texts, lower-cased unless told not to.
+
+    A very long text is read in parts, so that what is held for each byte stays small.
+    """
+    inside = letters[LOWER][chunk.data] if lower else letters[chunk.data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     edges = chunk.bounds[:-1][np.diff(chunk.bounds) > 0]
     begins[edges] = inside[edges]
     starts = np.flatnonzero(begins)
     first = np.searchsorted(starts, chunk.bounds)
-    if not len(starts):
-        return Words(np.empty(0, np.uint64), first)
-    values = _BYTE_VALUE[data]
-    values *= inside
-    values *= _UP.upto(len(values))
-    sums = np.add.reduceat(values, starts)
-    return Words(mixed(sums * _DOWN.upto(len(data))[starts]), first)
+    hashes, sizes = np.empty(len(starts), np.uint64), np.empty(len(starts), np.int64)
+    for begin, end in _word_parts(inside):
+        a, b = np.searchsorted(starts, (begin, end))
+        if a == b:
+            continue
+        part, own = chunk.data[begin:end], starts[a:b] - begin
+        values = _BYTE_VALUE[LOWER[part] if lower else part]
+        values *= inside[begin:end]
+        values *= _UP.upto(len(values))
+        hashes[a:b] = mixed(np.add.reduceat(values, own) * _DOWN.upto(len(part))[own])
+        sizes[a:b] = np.add.reduceat(inside[begin:end], own, dtype=np.int64)
+    return Words(hashes, first, starts, sizes)
 
 
 def shingles_of(words: Words, size: int) -> Words:
