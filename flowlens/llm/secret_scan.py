@@ -164,7 +164,10 @@ def secret_digests(found: DataFrame, id_col: str = "doc_id") -> DataFrame:
     def joined(secrets: Column) -> Column:
         return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
-    forms = F.filter("secrets", lambda s: s.kind.isin(*FORMS))
-    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in FORMS]
+    def among(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s.kind.isin(*kinds))
+
+    forms = among(*FORMS)
+    counts = [F.size(among(kind)).cast("long").alias(f"n_{kind}") for kind in FORMS]
     return found.select(id_col, *counts, F.sha2(joined(forms), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"),
                         F.coalesce(F.array_max("secrets.score"), F.lit(0.0)).alias("score"))
