@@ -7,7 +7,7 @@ string.  Text can then grow at its end or change in the middle, and only prefixe
 the change are looked at again (``PrefixTokens``).
 
 Texts are cut by a split pattern first, and each piece is encoded by itself.  Words
-repeat, so each Python worker remembers the pieces that it has met.
+repeat, so a task remembers the short pieces that it has met.
 """
 
 from __future__ import annotations
@@ -24,8 +24,10 @@ from flowlens.llm.text import add_text_columns
 
 #: The split pattern that goes with the 50k byte-level vocabularies.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: Entries of each memory of a worker; a full one starts anew.
-REMEMBERED = 1_000_000
+#: Entries of each memory of a task, some 150 bytes each; a full one starts anew.
+REMEMBERED = 250_000
+#: Characters of the longest pieces that are remembered.
+SHORT_PIECE = 32
 #: Texts handled at a time.
 STEP_ROWS = 256
 
@@ -82,6 +84,11 @@ class Vocabulary:
             self.neighbours[before, token] = known
         return known
 
+    def forget(self) -> None:
+        """Empty the memories, which a worker would else keep for its next tasks."""
+        self.neighbours.clear()
+        self.pieces.clear()
+
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
         return b"".join(map(self.pieces.__getitem__, self.split(text)))
@@ -101,9 +108,11 @@ class _Pieces(dict):
         data = piece.encode("utf-8", "replace")
         whole = self.vocabulary.ranks.get(data)
         ids = [whole] if whole is not None else PrefixTokens(self.vocabulary, data).tokens()
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[piece] = out = b"".join(i.to_bytes(4, "little") for i in ids)
+        out = b"".join(i.to_bytes(4, "little") for i in ids)
+        if len(piece) <= SHORT_PIECE:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[piece] = out
         return out
 
 
@@ -173,7 +182,7 @@ def _each_text(docs: DataFrame, vocabulary: Vocabulary, text_col: str, results:
             found = zip(*(of(shared.value, text or "") for text in part))
             yield start, start + len(part), [pa.array(v, types[k]) for v, k in zip(found, results.values())]
 
-    return add_text_columns(docs, text_col, results, compute, keep_text)
+    return add_text_columns(docs, text_col, results, compute, keep_text, done=lambda: shared.value.forget())
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text",

@@ -80,14 +80,17 @@ def remove_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: s
            .groupBy(F.col("id").alias("_id"), F.col("row").alias("_row"))
            .agg(F.sort_array(F.collect_set("start")).alias("_starts")))
     columns = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    joined = docs.select(*columns, row_key.alias("_key")).join(
-        cut, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_row")), "left")
-    kept = joined.withColumn("_kept", F.when(F.col("_starts").isNotNull(),
-                                             _kept(lines, F.col("_starts"), window)))
+    own = "_"  # begins the names of columns that are only used here
+    while any(c.startswith(own) for c in columns):
+        own += "_"
+    cut = cut.toDF(f"{own}id", f"{own}row", f"{own}starts")
+    starts, left = F.col(f"{own}starts"), F.col(f"{own}left")
+    joined = docs.select(*columns, row_key.alias(f"{own}key")).join(
+        cut, F.col(id_col).eqNullSafe(F.col(f"{own}id")) & (F.col(f"{own}key") == F.col(f"{own}row")), "left")
+    kept = joined.withColumn(f"{own}left", F.when(starts.isNotNull(), _kept(lines, starts, window)))
     n_lines = F.coalesce(F.size(lines), F.lit(0))
-    text = F.when(F.col("_kept").isNotNull(), F.array_join("_kept", "\n")).otherwise(F.col(text_col))
+    text = F.when(left.isNotNull(), F.array_join(left, "\n")).otherwise(F.col(text_col))
     return kept.select(
         *[text.alias(c) if c == text_col else F.col(c) for c in columns],
         F.when(F.col(text_col).isNull(), 0).otherwise(n_lines).cast("long").alias("n_lines"),
-        F.when(F.col("_kept").isNull(), 0).otherwise(n_lines - F.size("_kept")).cast("long")
-        .alias("n_removed"))
+        F.when(left.isNull(), 0).otherwise(n_lines - F.size(left)).cast("long").alias("n_removed"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -188,11 +188,12 @@ def sum_per_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 def add_text_columns(docs: DataFrame, text_col: str, results: dict[str, str],
                      compute: Callable[[pa.Array], Iterable[tuple[int, int, list[pa.Array]]]],
-                     keep_text: bool = True) -> DataFrame:
+                     keep_text: bool = True, done: Callable[[], None] | None = None) -> DataFrame:
     """``docs`` with columns ``results`` (names and SQL types) computed from whole texts.
 
     ``compute`` gets the texts of a batch and gives, for consecutive ranges of its rows,
-    the arrays of the new columns.  Columns of the same names are replaced.
+    the arrays of the new columns.  Columns of the same names are replaced.  ``done`` is
+    called at the end of each task.
     """
     needed = [c for c in docs.columns if c not in results or c == text_col]
     kept = [c for c in needed if c not in results and (keep_text or c != text_col)]
@@ -203,6 +204,8 @@ def add_text_columns(docs: DataFrame, text_col: str, results: dict[str, str],
             for start, stop, new in compute(batch.column(text_at)):
                 part = batch.slice(start, stop - start)
                 yield pa.RecordBatch.from_arrays([*(part.column(i) for i in kept_at), *new], [*kept, *results])
+        if done:
+            done()
 
     columns = [docs[f"`{c}`"] for c in needed]
     fields = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept]

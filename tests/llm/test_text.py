@@ -40,3 +40,22 @@ def test_sliced_arrays_and_empty_tables():
     sliced = pa.array(["ab cd", None, "ef"]).slice(1)
     assert [words_of(c, SPACED).per_text.tolist() for c in text_chunks(sliced)] == [[0, 1]]
     assert list(text_chunks(pa.array([], pa.string()))) == []
+
+
+def test_very_long_texts_give_the_same_words_and_ngrams_in_parts(monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+
+    from flowlens.llm import language_id, text
+
+    rng = np.random.default_rng(1)
+    long = "".join(rng.choice(list("ab é日🎉 \n"), 5000)) + "x" * 3000 + " end é"
+    whole = next(text.text_chunks(pa.array([long])))
+    words, (grams, letters) = text.words_of(whole, text.SPACED), language_id.ngram_buckets(whole)
+    monkeypatch.setattr(text, "CHUNK_BYTES", 700)
+    monkeypatch.setattr(language_id, "CHUNK_BYTES", 700)
+    again, parts = text.words_of(whole, text.SPACED), list(language_id.ngram_parts(whole))
+    assert (again.hash == words.hash).all() and (again.size == words.size).all() and len(parts) > 5
+    assert sum(n for _, n in parts) == letters
+    for length, all_of_it in enumerate(grams):
+        assert (np.concatenate([part[length].hash for part, _ in parts if len(part) > length]) == all_of_it.hash).all()
