@@ -124,9 +124,10 @@ def assemble(df: DataFrame, features: Sequence[str], out: str = "_features",
     return assembled.withMetadata(out, meta)
 
 
-def binary_label_column(df: DataFrame, target: str = "target", out: str = "_label") -> DataFrame:
-    """Copy of the 0/1 target marked as a two-class label for the estimators."""
-    meta = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": out}}
+def binary_label_column(df: DataFrame, target: str = "target", out: str = "_label",
+                        classes: int = 2) -> DataFrame:
+    """Copy of the target 0, 1, ... marked as a label of so many classes for the estimators."""
+    meta = {"ml_attr": {"type": "nominal", "num_vals": classes, "name": out}}
     return df.withColumn(out, F.col(target).cast("double")).withMetadata(out, meta)
 
 
@@ -149,10 +150,10 @@ def tree_bins(categorical: dict[str, int], max_bins: int) -> int:
 
 def fit_decision_tree(train: DataFrame, features: Sequence[str], target: str = "target",
                       categorical: dict[str, int] | None = None, max_depth: int = 4,
-                      max_bins: int = 100, seed: int = 42):
-    """Binary Gini tree; ``categorical`` features split by category subsets."""
+                      max_bins: int = 100, seed: int = 42, classes: int = 2):
+    """Gini tree over ``classes``; ``categorical`` features split by category subsets."""
     categorical = categorical or {}
-    data = binary_label_column(assemble(train, features, categorical=categorical), target)
+    data = binary_label_column(assemble(train, features, categorical=categorical), target, classes=classes)
     tree = DecisionTreeClassifier(featuresCol="_features", labelCol="_label", impurity="gini",
                                   maxDepth=max_depth, maxBins=tree_bins(categorical, max_bins),
                                   minInstancesPerNode=1, minInfoGain=0.0, seed=seed)

@@ -53,3 +53,19 @@ def series_distance(df: DataFrame, a: str, b: str) -> DataFrame:
     return pairs.agg(
         F.count(F.lit(1)).alias("n_pairs"),
         F.coalesce(F.sqrt(F.sum(diff * diff)), F.lit(0.0)).alias("distance"))
+
+
+def distance_by_position(a: DataFrame, b: DataFrame) -> DataFrame:
+    """``n, distance`` of two tables ``position, value``; both must have the same positions.
+
+    0.0 for empty series.  Raises ``ValueError`` if the series differ in length.
+    """
+    pairs = a.withColumnRenamed("value", "a").join(b.withColumnRenamed("value", "b"), "position", "full")
+    gap = F.col("a") - F.col("b")
+    both = F.count("a") == F.count("b")
+    row = pairs.agg(F.count("*").alias("n"), F.sqrt(F.coalesce(F.sum(gap * gap), F.lit(0.0))).alias("distance"),
+                    (both & (F.count("a") == F.count("*"))).alias("aligned"),
+                    F.count("a").alias("n_a"), F.count("b").alias("n_b")).first()
+    if not row["aligned"]:
+        raise ValueError(f"series of {row['n_a']} and {row['n_b']} numbers have no distance")
+    return a.sparkSession.createDataFrame([(row["n"], row["distance"])], "n bigint, distance double")

@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.hashing import kmeans_salt
 from flowlens.functions.text import binary_target
-from flowlens.operators import classify, cluster
+from flowlens.operators import classify, cluster, traffic
+from flowlens.operators.cluster_store import StoredClusters, flag_unusual, load_clusters
+from flowlens.operators.correlation import feature_correlations as correlations
 from flowlens.operators.encoding import (
     arities, category_arity as arity_table, category_dictionary as dictionary_of,
     encode_categories as encode,
@@ -34,6 +36,7 @@ from flowlens.operators.profiling import (
     category_counts, ranking, series_distance as distance_of_series, unknown_values,
     value_counts,
 )
+from flowlens.operators.quantile import exact_quantile
 from flowlens.operators.records import all_present, connections
 from flowlens.operators.sampling import (
     fresh_seed, hash_sample, hash_split, random_sample, random_split,
@@ -125,6 +128,11 @@ def series_distance(spark: SparkSession, data_dir: str) -> DataFrame:
                               "src_bytes", "dst_bytes")
 
 
+def traffic_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 13 host and service features of each connection, from the connections before it."""
+    return traffic.traffic_features(_conns(spark, data_dir, ["dst_addr", "service", "flag", "start_ts"]), KEY)
+
+
 # ---------------------------------------------------------------- splits and samples
 
 def train_test_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -544,11 +552,19 @@ def k_sweep(spark: SparkSession, data_dir: str, max_k: int = 30) -> DataFrame:
     return spark.createDataFrame([(r.k, r.score) for r in results], "k int, score double")
 
 
-def best_k(spark: SparkSession, data_dir: str, max_k: int = 30) -> DataFrame:
-    """``k, score`` of the sweep's lowest score, the smallest k on ties."""
-    results, z, pinned = sweep(spark, data_dir, max_k)
+def select_clusters(spark: SparkSession, data_dir: str, max_k: int = 30) -> cluster.SweepResult:
+    """The best fit of the sweep; its model is stored as ``record_clusters``."""
+    z, moments, pinned = standardized(spark, data_dir)
+    best = cluster.best_of(cluster.k_sweep(z, KEY, z_names(len(NUMERIC_FEATURES)), list(range(10, max_k + 1, 10)),
+                                           seed=SEED))
     pinned.unpersist()
-    best = cluster.best_of(results)
+    StoredClusters(moments, best.model).save(spark, output_path(spark, "record_clusters", data_dir))
+    return best
+
+
+def best_k(spark: SparkSession, data_dir: str, max_k: int = 30) -> DataFrame:
+    """``k, score`` of the sweep's lowest score, the smallest k on ties; the model is stored."""
+    best = select_clusters(spark, data_dir, max_k)
     return spark.createDataFrame([(best.k, best.score)], "k int, score double")
 
 
@@ -556,12 +572,15 @@ def format_assignments(spark: SparkSession, data_dir: str, max_k: int = 30,
                        out: str | None = None) -> DataFrame:
     """``conn_id, cluster, line``: 'cluster,z0,...,z37' for the 5% sample, best model.
 
-    The lines are written as a folder of text files at ``out``.
+    The lines are written as a folder of text files at ``out``.  The model is the one
+    that :func:`best_k` stored; without one it is selected first.
     """
-    results, z, pinned = sweep(spark, data_dir, max_k)
-    model = cluster.best_of(results).model
-    sample = hash_sample(z, KEY, fraction=0.05, seed=SEED)
-    lines = cluster.assignment_lines(sample, KEY, model, out="line")
+    stored = output_path(spark, "record_clusters", data_dir)
+    if (clusters := load_clusters(spark, stored)) is None:
+        select_clusters(spark, data_dir, max_k)
+        clusters = load_clusters(spark, stored)
+    sample = clusters.standardized(hash_sample(_numeric(spark, data_dir), KEY, fraction=0.05, seed=SEED), KEY)
+    lines = cluster.assignment_lines(sample, KEY, clusters.model, out="line")
     out = out or output_path(spark, "cluster_assignment_lines", data_dir)
     written = materialize(lines, keep_in_memory=False)
     written.select("line").write.mode("overwrite").text(out)
@@ -606,6 +625,40 @@ def kmeans_outliers(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
     return spark.createDataFrame(rows, f"{KEY} bigint, cluster int, distance double, rank int")
 
 
+def learn_usual_traffic(history: DataFrame, path: str, k: int = DEFAULT_K, share: float = 0.99) -> StoredClusters:
+    """Clusters of past traffic with the distance that ``share`` of it keeps; stored at ``path``."""
+    rows = materialize(history.select(KEY, *NUMERIC_FEATURES))
+    moments = fit_moments(rows)
+    z = rows.select(KEY, *standardized_columns(moments))
+    model = cluster.fit_kmeans(z, KEY, z_names(len(NUMERIC_FEATURES)), k, seed=SEED)
+    limit = exact_quantile(materialize(cluster.centroid_distance(z, KEY, model), keep_in_memory=False), "distance", share)
+    rows.unpersist()
+    clusters = StoredClusters(moments, model, limit)
+    clusters.save(history.sparkSession, path)
+    return clusters
+
+
+def cluster_anomaly_job(spark: SparkSession, data_dir: str, cutoff: str = "2026-03-07 00:00:00+00:00") -> DataFrame:
+    """``conn_id, cluster, distance, is_unusual`` of connections from ``cutoff`` on.
+
+    The clusters are learned from the connections before it and stored as ``usual_traffic``;
+    the new ones are scored with the stored model.
+    """
+    rows = _conns(spark, data_dir, ["start_ts", *NUMERIC_FEATURES], all_present(NUMERIC_FEATURES))
+    is_new = F.col("start_ts") >= F.lit(cutoff).cast("timestamp")
+    path = output_path(spark, "usual_traffic", data_dir)
+    learn_usual_traffic(rows.where(~is_new), path)
+    return flag_unusual(rows.where(is_new), KEY, load_clusters(spark, path))
+
+
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``feature_a, feature_b, correlation`` of each pair of the 38 numeric features."""
+    rows = materialize(_numeric(spark, data_dir).select(*NUMERIC_FEATURES))
+    pairs = correlations(rows, NUMERIC_FEATURES)
+    rows.unpersist()
+    return pairs
+
+
 def cluster_silhouette(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """``silhouette`` of the k = 10 assignment, squared Euclidean distance."""
     model, z, pinned = fit_kmeans(spark, data_dir, k)

@@ -64,10 +64,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def output_path(spark: SparkSession, name: str, data_dir: str) -> str:
     """Where the job ``name`` over ``data_dir`` leaves its output; a rerun replaces it.
 
-    The folder is set by ``spark.flowlens.output.dir``; without it, outputs stay
-    beside the session's checkpoints.
+    The folder is set by ``spark.flowlens.output.dir``; without it, outputs go to the
+    folder that ``spark.checkpoint.dir`` names, which stays the same from session to
+    session, or else beside the session's own checkpoints.
     """
-    folder = spark.conf.get(OUTPUT_DIR, None) or os.path.join(shared_dir(spark), "outputs")
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or shared_dir(spark)
+    folder = spark.conf.get(OUTPUT_DIR, None) or os.path.join(shared, "outputs")
     source = hashlib.sha256(data_dir.encode()).hexdigest()[:12]
     return os.path.join(folder, f"{name}-{source}")
 

@@ -108,8 +108,8 @@ def raw_labels(lines: DataFrame) -> DataFrame:
 def staged_lines(lines: DataFrame) -> DataFrame:
     """Valid and rejected lines in one frame, told apart by ``status``.
 
-    Valid rows carry the typed fields; rejected rows carry the raw text and
-    reason.  Writing this frame partitioned by ``status`` stores the typed
+    All rows carry their id and place; valid ones the typed fields, rejected
+    ones the raw text and reason.  Writing this frame partitioned by ``status`` stores the typed
     table and the quarantine in a single pass over the input.
     """
     classified = classify_lines(lines)
@@ -117,8 +117,8 @@ def staged_lines(lines: DataFrame) -> DataFrame:
     typed = classified.select("*", *typed_columns())
     cols = [F.col("line_id")] + [F.when(valid, F.col(name)).alias(name) for name in LINE_FIELDS]
     cols += [
-        F.when(~valid, F.col("file_name")).alias("file_name"),
-        F.when(~valid, F.col("line_no")).alias("line_no"),
+        F.col("file_name"),
+        F.col("line_no"),
         F.when(~valid, F.col("line")).alias("line"),
         F.col(REASON),
         F.when(valid, F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),

@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowlens.schema import LINE_TABLE_SCHEMA
 
@@ -43,28 +42,3 @@ def read_attack_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "embeddings")
-
-
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless comma-separated export files as a capture-line table.
-
-    Returns ``line_id, file_name, line_no, line`` with the same meaning as the
-    line table: ``line`` is the text of one physical line without its newline
-    (a carriage return before it stays), ``line_no`` counts from 1 within each
-    file and ``line_id`` is a 64-bit hash of the file name and line number.
-    Each file is read whole and split into lines, which keeps exact line
-    numbers (a split text file has no line positions), so one export file must
-    fit in a task's memory.  Unlike the CSV reader nothing is skipped: blank
-    lines and malformed fields reach validation as written.
-    """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file_name"), F.col("value").alias("text"))
-    lines = files.select(
-        "file_name",
-        F.posexplode(F.split(F.regexp_replace("text", r"\n\z", ""), r"\n", -1)).alias("pos", "line"),
-        F.length("text").alias("_size"))
-    lines = lines.where(F.col("_size") > 0)
-    line_no = (F.col("pos") + 1).cast("bigint")
-    return lines.select(
-        F.xxhash64("file_name", line_no).alias("line_id"), "file_name",
-        line_no.alias("line_no"), "line")

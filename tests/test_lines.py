@@ -37,6 +37,8 @@ CASES = [
     (_with_field(NORMAL, 4, "200.0"), None),
     (_with_field(NORMAL, 4, "-2e3"), None),
     (_with_field(NORMAL, 4, ""), "bad_number"),
+    (_with_field(NORMAL, 4, ".5"), "bad_number"),
+    (_with_field(NORMAL, 4, "5."), "bad_number"),
     (_with_field(NORMAL, 4, "abc"), "bad_number"),
     (_with_field(NORMAL, 4, "0x1f"), "bad_number"),
     (_with_field(NORMAL, 4, "n/a"), "bad_number"),
@@ -98,33 +100,3 @@ def test_fields_are_all_named(spark):
     df = typed_lines(_lines(spark, [NORMAL]))
     assert len(df.columns) == 43 and df.columns[0] == "line_id"
     assert df.where(F.col("label") == "normal.").count() == 1
-
-
-def test_text_exports_round_trip(spark, small_dir, tmp_path):
-    from flowlens.sources.tables import read_lines, read_text_lines
-
-    table = read_lines(spark, small_dir).collect()
-    by_file = {}
-    for r in table:
-        by_file.setdefault(r["file_name"], []).append((r["line_no"], r["line"]))
-    for i, (name, rows) in enumerate(sorted(by_file.items())):
-        text = "\n".join(line for _, line in sorted(rows)) + "\n"
-        (tmp_path / f"export-{i:03d}.csv").write_bytes(text.encode("utf-8"))
-    got = read_text_lines(spark, str(tmp_path)).collect()
-    assert len(got) == len(table) == len({r["line_id"] for r in got})
-    names = {f"export-{i:03d}.csv": name for i, name in enumerate(sorted(by_file))}
-    seen = {(names[r["file_name"].rsplit("/", 1)[-1]], r["line_no"], r["line"]) for r in got}
-    assert seen == {(r["file_name"], r["line_no"], r["line"]) for r in table}
-    assert typed_lines(read_text_lines(spark, str(tmp_path))).count() == typed_lines(
-        read_lines(spark, small_dir)).count()
-
-
-def test_text_exports_keep_blank_lines_and_carriage_returns(spark, tmp_path):
-    from flowlens.sources.tables import read_text_lines
-
-    (tmp_path / "a.csv").write_bytes(b"x,y\n\nz\r\n\n")
-    (tmp_path / "b.csv").write_bytes(b"last line without newline")
-    got = {(r["file_name"].rsplit("/", 1)[-1], r["line_no"]): r["line"]
-           for r in read_text_lines(spark, str(tmp_path)).collect()}
-    assert got == {("a.csv", 1): "x,y", ("a.csv", 2): "", ("a.csv", 3): "z\r", ("a.csv", 4): "",
-                   ("b.csv", 1): "last line without newline"}

@@ -115,10 +115,10 @@ def test_export_reads_back(spark, small_dir, tmp_path):
     selection = lines.kmeans_selection(spark, small_dir, max_k=20, seed=3)
     assert selection.scores.where("is_best").count() == 1
     out = str(tmp_path / "assignments")
-    exported = lines.export_assignments(selection, out)
+    exported = lines.export_assignments(selection.rows, selection.best, out)
     written = sorted(r["value"] for r in spark.read.text(out).collect())
     assert written == sorted(r["assignment"] for r in exported.collect())
-    z = {r["line_id"]: r for r in selection.standardized.collect()}
+    z = {r["line_id"]: r for r in selection.best.standardized(selection.rows, "line_id").collect()}
     for r in exported.collect():
         values = [float(x) for x in r["assignment"].split(",")[1:]]
         assert values == [z[r["line_id"]][f"z_{i}"] for i in range(38)]
