@@ -2,18 +2,20 @@
 
 A document is the set of its distinct shingles of ``size`` words.  Two sets of at most
 ``r`` elements with similarity of at least 75 % differ in at most ``k = 2 r / 7`` elements.
-Sizes fall into bands, and each band hashes its shingles into more partitions than ``k``
-differences can touch, so similar sets share a whole partition; its hash is a signature.
-A set signs for its own band and the next, where its larger partners are.
 
-- Up to ``SINGLE`` elements every shingle is a partition of its own, which is exact.
-- Larger sets take ``k + 1`` partitions, or fewer where differences, which fall at random,
-  leave at least ``UNTOUCHED`` of them alone on average; empty partitions don't sign.
+- In small sets every shingle is a partition of its own, and each two or three of the first
+  ones, by hash, are a signature.  Similar sets have so much in common that they share one,
+  which is exact, while a phrase that many short texts have is none.
+- The sizes of larger sets fall into bands, and each band hashes its shingles into more
+  partitions than ``k`` differences can touch, so similar sets share a whole partition; its
+  hash is a signature.  A set signs for its own band and the next, where its larger partners
+  are.  There are ``k + 1`` partitions, or fewer where differences, which fall at random, leave at least ``UNTOUCHED`` of them alone on average; empty partitions don't sign.
   Medium sets use two independent partitionings.  The chance to miss a pair that is just
   at the threshold is below one in a million.
 
 Signatures are shuffled packed in binary blocks, equal sets only once per task.  The sets
-that share a signature are first compared with one of them, the hub.  Groups that this
+that share a signature are first compared with one of them, the hub: that which shares most
+signatures with others, as the original of many edited copies does.  Groups that this
 leaves in several components are then compared in full, in tiles.  All pairs are sifted by parity sketches, whose
 distance never exceeds the true one, and those that pass are verified on whole texts.
 Nothing is capped, and no group is loaded whole by one task.
@@ -23,6 +25,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -35,7 +38,10 @@ from flowlens.llm.text import (SPACED, Words, distinct_per_text, mixed, shingles
                                words_of)
 from flowlens.session import materialize
 
+#: Bands of sets up to this size take subsets of single shingles.
 SINGLE = 64
+#: Sets up to this size sign with three shingles at a time, larger ones with two.
+THREES = 24
 UNTOUCHED = 18
 #: Packed signatures that a task gathers before it sends them on.
 FLUSH_SIGNATURES = 3_000_000
@@ -57,10 +63,10 @@ def band_of(n: np.ndarray) -> np.ndarray:
 
 
 def band_plan(band: int) -> list[int]:
-    """Partitions of each partitioning of a band; 0 stands for one per shingle."""
+    """Partitions of each partitioning of a band; none for small sets."""
     largest = int((4 / 3) ** band + 1e-6)
     if largest <= SINGLE:
-        return [0]
+        return []
     k = 2 * largest // 7
     n = next((n for n in range(k // 4, k + 1) if n * math.exp(-k / n) >= UNTOUCHED), k + 1)
     return [n] if n <= k else [n, n]
@@ -77,10 +83,35 @@ def set_ids(sets: Words) -> np.ndarray:
     return np.where(sets.per_text > 0, ids, np.uint64(0)).view(np.int64)
 
 
+def subset_signatures(sets: Words) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """(signatures, indexes of their sets) of the small sets.
+
+    Sets of ``n`` shingles and their partners have at least ``t = 0.75 n`` in common.  At most
+    ``n - t`` of a set are missing in the partner, so among its first ``n - t + m`` by hash
+    there are ``m`` that both have, and both have them among these.
+    """
+    n = sets.per_text
+    found, owners = [], []
+    for size in np.unique(n[(n > 0) & (band_of(n) <= band_of(SINGLE) - 1)]).tolist():
+        own = np.flatnonzero(n == size)
+        common = -(-3 * size // 4)
+        # a set also signs as its larger partners do
+        for taken in {min(size, 3)} if 4 * size <= 3 * THREES else {2} if size > THREES else {2, 3}:
+            first = size - common + taken
+            chosen = np.array(list(combinations(range(first), taken)))
+            hashes = sets.hash[sets.first[own][:, None] + np.arange(first)]
+            value = np.full((len(own), len(chosen)), taken, np.uint64)
+            for part in chosen.T:
+                value = mixed(value + hashes[:, part])
+            found.append(value.ravel())
+            owners.append(np.repeat(own, len(chosen)))
+    return found, owners
+
+
 def signatures(sets: Words) -> tuple[np.ndarray, np.ndarray]:
     """(signature, index of its set) of all sets."""
     n = sets.per_text
-    found, owners = [], []
+    found, owners = subset_signatures(sets)
     bands = band_of(n)
     for ahead in (0, 1):
         for band in np.unique(bands[n > 0]) + ahead:
@@ -90,10 +121,6 @@ def signatures(sets: Words) -> tuple[np.ndarray, np.ndarray]:
             hashes = sets.hash[np.repeat(sets.first[own], n[own]) + at]
             for round_, parts in enumerate(band_plan(int(band))):
                 salt = np.uint64(int(band) * 4 + round_ + 1)
-                if not parts:
-                    found.append(mixed(hashes + salt))
-                    owners.append(own[rows])
-                    continue
                 spread = mixed(hashes ^ salt)
                 cell = ((spread >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
                 cell += rows * parts
@@ -334,8 +361,9 @@ def _labelled(shared: DataFrame, components: DataFrame | None) -> DataFrame:
 
 def _hub_pairs(members: DataFrame, sketches: DataFrame, round_: int, percent: int) -> DataFrame:
     """``hub, node``: each member and its group's hub, if labels differ and sketches are close."""
-    order = F.xxhash64("node", F.lit(round_))
-    hubs = (members.groupBy("grp").agg(F.min(F.struct(order.alias("at"), F.col("node").alias("hub"),
+    order = F.struct(-F.col("groups"), F.xxhash64("node", F.lit(round_)))
+    central = members.groupBy("node").agg(F.count("*").alias("groups"))
+    hubs = (members.join(central, "node").groupBy("grp").agg(F.min(F.struct(order.alias("at"), F.col("node").alias("hub"),
                                                       F.col("label").alias("hub_label"))).alias("h"))
             .select("grp", "h.hub", "h.hub_label"))
     pairs = members.join(hubs, "grp").where("label != hub_label").select("hub", "node").distinct()

@@ -1,3 +1,4 @@
+import random
 from itertools import combinations
 
 import numpy as np
@@ -124,3 +125,39 @@ def test_top_k_matches_brute_force_with_ties_to_smaller_ids(spark):
                       key=lambda i: (-(scores[q, i] if i < n else 0), i))[:5]
         assert [found[q][k + 1] for k in range(5)] == [(i, scores[q, i] if i < n else 0) for i in best]
     assert top_k(rows.limit(0), rows["vec_id"] == 0).count() == 0
+
+
+def test_a_phrase_that_short_texts_share_makes_no_large_group():
+    import pyarrow as pa
+
+    from flowlens.llm.jaccard_join import shingle_sets, signatures
+    from flowlens.llm.text import text_chunks
+
+    rng = random.Random(8)
+    texts = [" ".join(["one phrase of five words", *(str(rng.getrandbits(40)) for _ in range(rng.randint(3, 40)))])
+             for _ in range(3000)]
+    sets = shingle_sets(next(text_chunks(pa.array(texts))), 5)
+    found, _ = signatures(sets)
+    assert np.unique(found, return_counts=True)[1].max() == 1
+
+
+def test_small_similar_sets_share_a_signature():
+
+    from flowlens.llm.jaccard_join import signatures
+    from flowlens.llm.text import Words
+
+    rng = np.random.default_rng(3)
+    pairs = []
+    for _ in range(4000):
+        size = int(rng.integers(1, 76))
+        all_of_them = rng.integers(1, 1 << 62, size, np.uint64)
+        # the elements that only one of the sets has: as many as the similarity allows
+        alone = int(rng.integers(0, size // 4 + 1))
+        split = int(rng.integers(0, alone + 1))
+        pairs += [np.sort(all_of_them[split:]), np.sort(np.delete(all_of_them, np.arange(split, alone)))]
+    sets = Words(np.concatenate(pairs), np.append(0, np.cumsum([len(p) for p in pairs])))
+    found, owners = signatures(sets)
+    own = {}
+    for signature, owner in zip(found.tolist(), owners.tolist()):
+        own.setdefault(owner, set()).add(signature)
+    assert all(own[i] & own[i + 1] for i in range(0, len(pairs), 2))
