@@ -384,14 +384,23 @@ def _hub_pairs(members: DataFrame, sketches: DataFrame, round_: int, percent: in
 
 
 def _tile_pairs(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """``hub, node``: all members of a group whose labels differ and whose sketches are close."""
-    split = (members.groupBy("grp").agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                                        F.count("*").alias("members"))
-             .where("low != high")
-             .select("grp", F.ceil(F.col("members") / TILE).cast("int").alias("blocks")))
-    tiles = (members.join(split, "grp").withColumn("own", F.pmod(F.hash("node"), F.col("blocks")))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("node", "label", F.xxhash64("grp", F.least("own", "other"), F.greatest("own", "other")).alias("cell")))
+    """``hub, node``: all members of a group whose labels differ and whose sketches are close.
+
+    Members of the group's most frequent label needn't meet each other.  All members are dealt
+    out in blocks, and only those of other labels visit every block, some of them in each tile.
+    """
+    labels = members.groupBy("grp", "label").agg(F.count("*").alias("n"))
+    split = (labels.groupBy("grp").agg(F.sum("n").alias("all"), F.max(F.struct("n", "label")).alias("main"),
+                                       F.count("*").alias("labels"))
+             .where("labels > 1")
+             .select("grp", F.col("main.label").alias("main"), F.ceil(F.col("all") / TILE).cast("int").alias("blocks"),
+                     F.ceil((F.col("all") - F.col("main.n")) / TILE).cast("int").alias("turns")))
+    block, turn = F.pmod(F.hash("node"), F.col("blocks")), F.pmod(F.hash("node", F.lit(1)), F.col("turns"))
+    at_home = F.transform(F.sequence(F.lit(0), F.col("turns") - 1), lambda t: F.struct(block.alias("block"), t.alias("turn")))
+    visits = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(b.alias("block"), turn.alias("turn")))
+    places = F.when(F.col("label") == F.col("main"), at_home).otherwise(F.array_union(at_home, visits))
+    tiles = (members.join(split, "grp").withColumn("at", F.explode(places))
+             .select("node", "label", F.xxhash64("grp", "at.block", "at.turn").alias("cell")))
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_cells(batches):
