@@ -49,6 +49,8 @@ FLUSH_SIGNATURES = 3_000_000
 BUCKET_SIGNATURES = 1_500_000
 #: Members of a group that are compared with one hub in one task, or in one tile.
 TILE = 512
+#: Pairs of 16 bytes that a task gathers before it sends them on.
+FLUSH_PAIRS = 1_000_000
 #: Node ids of 8 bytes that may be broadcast: 16 MB; beyond that Spark shuffles them.
 BROADCAST_NODES = 2_000_000
 #: Rounds of comparing groups with a hub, each with another one, before they are
@@ -383,6 +385,15 @@ def _hub_pairs(members: DataFrame, sketches: DataFrame, round_: int, percent: in
     return pairs.join(own, "node").join(hub, "hub").mapInArrow(each, "hub long, node long")
 
 
+def _different(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """The different pairs among arrays of them."""
+    hubs, nodes = map(np.concatenate, zip(*pairs))
+    order = np.lexsort((nodes, hubs))
+    hubs, nodes = hubs[order], nodes[order]
+    new = np.append(True, (hubs[1:] != hubs[:-1]) | (nodes[1:] != nodes[:-1]))
+    return pa.RecordBatch.from_arrays([pa.array(hubs[new]), pa.array(nodes[new])], ["hub", "node"])
+
+
 def _tile_pairs(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """``hub, node``: all members of a group whose labels differ and whose sketches are close.
 
@@ -406,13 +417,17 @@ def _tile_pairs(members: DataFrame, sketches: DataFrame, percent: int) -> DataFr
         for rows in _whole_cells(batches):
             cells, nodes, labels, sizes, sketches = (rows[c].to_numpy() for c in ("cell", "node", "label", "n", "sketch"))
             starts = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))
-            pairs = set()
+            pairs, held = [], 0
             for a, b in zip(starts, np.append(starts[1:], len(cells))):
                 for i, js in close_pairs(labels[a:b], sizes[a:b], list(sketches[a:b]), percent):
-                    pairs.update((min(nodes[a + i], x), max(nodes[a + i], x)) for x in nodes[a + js])
-            hubs, others = zip(*pairs) if pairs else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(hubs, pa.int64()), pa.array(others, pa.int64())],
-                                             ["hub", "node"])
+                    found = nodes[a + js]
+                    pairs.append((np.minimum(found, nodes[a + i]), np.maximum(found, nodes[a + i])))
+                    held += len(js)
+                if held > FLUSH_PAIRS:
+                    yield _different(pairs)
+                    pairs, held = [], 0
+            if held:
+                yield _different(pairs)
 
     return (tiles.join(sketches, "node").select("cell", "node", "label", "n", "sketch")
             .repartition("cell").sortWithinPartitions("cell")
