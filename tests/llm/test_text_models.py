@@ -130,3 +130,9 @@ def test_rates_give_each_domain_its_share(spark):
     assert all(0 <= r.rate <= 1 for r in mixed) and np.mean([r.rate for r in mixed if r.doc_id % 4 < 2]) > 0.97
     odd = mix_to_targets(table(spark, ODD_TEXTS), docs.select("text", "domain").limit(0), targets)
     assert odd.count() == len(ODD_TEXTS) and mix_to_targets(docs.limit(0).drop("domain"), docs, targets).count() == 0
+
+
+def test_scores_are_finite_without_training_texts(spark):
+    docs = table(spark, ["a few words", "", None]).withColumn("train", F.lit(False))
+    for row in score_texts(docs, "train").collect():
+        assert row.train_tokens == 0 and math.isfinite(row.base_score) and math.isfinite(row.score)
