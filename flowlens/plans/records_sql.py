@@ -256,3 +256,16 @@ _Z_TRAIN = ("train AS (SELECT 2.0 * t.target - 1.0 AS s, "
 STANDARDIZED_SVM_WEIGHTS = (
     f"WITH {CONNS}, {NUMERIC_ROWS}, {_MOMENTS}, {EXAMPLES}, {_SPLIT_EXAMPLES}, {_Z_TRAIN}, "
     f"{svm_steps('train', _XS)} {_weights_table(_FINAL)}")
+
+ATTACK_INCIDENTS = f"""
+WITH {CONNS},
+attacks AS (SELECT t.*, a.category, a.severity,
+                   lag(start_ts) OVER (PARTITION BY dst_addr, t.label ORDER BY start_ts, conn_id) AS previous
+            FROM conns t JOIN attack_classes a ON t.label = a.label WHERE a.category <> 'normal'),
+numbered AS (SELECT *, count(*) FILTER (WHERE previous IS NULL OR start_ts - previous > INTERVAL 10 MINUTE)
+                         OVER (PARTITION BY dst_addr, label ORDER BY start_ts, conn_id) AS incident
+             FROM attacks)
+SELECT dst_addr, label, min(start_ts) AS first_start, max(start_ts) AS last_start, any_value(category) AS category,
+       any_value(severity) AS severity, count(*) AS n_connections, count(DISTINCT src_addr) AS n_sources
+FROM numbered GROUP BY dst_addr, label, incident
+"""

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import duck, mismatch
-from flowlens.plans import lines, lines_sql, records, records_sql
+from flowlens.plans import lines, lines_sql, records, records_sql, review
 
 CASES = [
     (records.label_counts, records_sql.LABEL_COUNTS),
@@ -32,6 +32,7 @@ CASES = [
     (records.svm_accuracy, records_sql.SVM_ACCURACY),
     (records.standardized_svm_weights, records_sql.STANDARDIZED_SVM_WEIGHTS),
     (records.score_unlabelled_connections, records_sql.SCORE_UNLABELLED_CONNECTIONS),
+    (review.attack_incidents_job, records_sql.ATTACK_INCIDENTS),
     (lines.ingest_conn_lines, lines_sql.INGEST_CONN_LINES),
     (lines.reject_conn_lines, lines_sql.REJECT_CONN_LINES),
     (lines.line_quality_by_file, lines_sql.LINE_QUALITY_BY_FILE),
