@@ -5,15 +5,17 @@ one a probability for every domain.  Each document then gets a rate from 0 to 1,
 of its tokens to keep, such that the expected tokens of the domains have the target
 shares and rates stay as near to 1 as they can, in squared distance weighted by tokens.
 
-The rates follow from one multiplier per domain, ``rate = 1 - (membership - target) .
-multipliers`` projected onto [0, 1].  Each step sums the remaining difference over all
-documents and moves the multipliers against it, so only as many numbers as there are
-domains pass between the driver and the tasks.
+The rates are fitted by projected gradient.  With totals that miss their targets by a vector
+``g``, weighted by the inverse of how much each direction can move, a step takes
+``(membership - target) . g`` off each rate and puts it back onto [0, 1].  All rates start at
+1, so the list of steps tells the rate of any document.  Only that list and the summed
+differences pass between the driver and the tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import logging
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.llm import hashed_linear
-from flowlens.llm.arrays import summed_over_tasks
 from flowlens.llm.text import SPACED, add_text_columns, text_chunks, words_of
 from flowlens.session import materialize
 
-STEPS = 30
+log = logging.getLogger(__name__)
+
+#: The most gradient steps; each is a pass over word counts and memberships.
+STEPS = 60
 #: The largest difference left between a domain's share and its target.
 CLOSE = 1e-4
 
@@ -52,42 +56,35 @@ def domain_memberships(docs: DataFrame, labelled: DataFrame, domains: list[str],
                             keep_text=False)
 
 
-def fit_multipliers(rows: DataFrame, targets: np.ndarray) -> np.ndarray:
-    """The multipliers at which the kept ``n_words`` have the target shares by ``membership``.
+def rate_after(steps: list[np.ndarray], targets: np.ndarray) -> Column:
+    """The rate of a document with ``membership`` after ``steps`` from 1, each projected onto [0, 1]."""
+    apart = [F.get("membership", i) - float(t) for i, t in enumerate(targets)]
+    taken = F.array(*[sum(a * float(g) for a, g in zip(apart, step)) for step in steps]).cast("array<double>")
+    return F.aggregate(taken, F.lit(1.0), lambda rate, move: F.least(F.greatest(rate - move, F.lit(0.0)), F.lit(1.0)))
+
+
+def fit_rates(rows: DataFrame, targets: np.ndarray) -> list[np.ndarray]:
+    """Steps after which the kept ``n_words`` have the target shares by ``membership``.
 
-    Each pass tries several lengths of the step and goes on from the best.
+    Least squares of the differences in every direction, weighted by the inverse of their
+    curvature over all documents.  No step can then overshoot, whatever rates are at a bound.
+    The fit ends when all shares are close to their targets, or after ``STEPS`` steps.
     """
-    k = len(targets)
-    tried, best, left = np.zeros((1, k)), np.zeros(k), np.inf
-    for _ in range(STEPS):
-        def add(batches: Iterable[pa.RecordBatch], tried: np.ndarray = tried) -> dict[str, np.ndarray]:
-            total = np.zeros((len(tried), k * k + k + 1))
-            for batch in batches:
-                words = batch.column(0).to_numpy().astype(float)
-                apart = batch.column(1).flatten().to_numpy().reshape(-1, k) - targets
-                for i, multipliers in enumerate(tried):
-                    rate = np.clip(1 - apart @ multipliers, 0, 1)
-                    free = words * ((rate > 0) & (rate < 1))
-                    total[i] += np.concatenate([((apart * free[:, None]).T @ apart).ravel(),
-                                                apart.T @ (words * rate), [words @ rate]])
-            return {"sums": total.ravel()}
-
-        sums = summed_over_tasks(rows.select("n_words", "membership"), add).get("sums")
-        if sums is None:
-            break
-        sums = sums.reshape(len(tried), -1)
-        apart = np.abs(sums[:, k * k:-1]).max(axis=1) / np.maximum(sums[:, -1], 1)
-        at = int(apart.argmin())
-        if apart[at] >= left * 0.999:
-            break
-        best, left = tried[at], apart[at]
-        if left <= CLOSE:
+    k = range(len(targets))
+    apart = [F.get("membership", i) - float(t) for i, t in enumerate(targets)]
+    sums = rows.agg(*[F.coalesce(F.sum(F.col("n_words") * apart[i] * apart[j]), F.lit(0.0)) for i in k for j in k]).first()
+    weights = np.linalg.pinv(np.array(sums).reshape(len(targets), -1), rcond=1e-9, hermitian=True)
+    steps: list[np.ndarray] = []
+    while len(steps) < STEPS:
+        kept = rows.select(*[a.alias(f"apart_{i}") for i, a in enumerate(apart)],
+                           (F.col("n_words") * rate_after(steps, targets)).alias("kept"))
+        *missed, total = kept.agg(*[F.sum(F.col("kept") * F.col(f"apart_{i}")) for i in k], F.sum("kept")).first()
+        if not total or max(map(abs, missed)) <= CLOSE * total:
             break
-        # documents whose rate is at a bound don't move; some curvature keeps the step finite
-        curvature = sums[at, :k * k].reshape(k, k) + np.eye(k) * max(sums[at, -1], 1) * 1e-3
-        step = np.linalg.solve(curvature, sums[at, k * k:-1])
-        tried = best + step * np.array([1, 0.5, 0.25, 0.1, 0.03, 0.01, 0.001])[:, None]
-    return best
+        steps.append(weights @ np.array(missed))
+    else:
+        log.warning("after %d steps the shares still miss their targets by up to %.2g", STEPS, max(map(abs, missed)) / total)
+    return steps
 
 
 def reachable_shares(rows: DataFrame, shares: np.ndarray) -> np.ndarray:
@@ -105,10 +102,11 @@ def reachable_shares(rows: DataFrame, shares: np.ndarray) -> np.ndarray:
 
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], domain_col: str = "domain",
                    text_col: str = "text") -> DataFrame:
-    """``docs`` without texts, with ``n_words``, ``membership`` and ``rate``.
+    """``docs`` without texts, with ``n_words``, ``membership``, ``rate`` and ``aimed_shares``.
 
     ``targets`` has the wanted share of each domain; shares are scaled to sum to 1.  A
-    domain that is too scarce for its share is kept whole, as is the most wanted one.
+    domain that is too scarce for its share is kept whole, as is the most wanted one;
+    ``aimed_shares``, the same on every row, has the shares that are left to reach.
     Defined cases: without labelled rows all domains are equally likely, and rates come as
     near to the targets as that allows; an empty table stays empty; columns of the new
     names are replaced, others pass through.
@@ -117,10 +115,8 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     shares /= shares.sum()
     rows = materialize(domain_memberships(docs, labelled, list(targets), domain_col, text_col), keep_in_memory=False)
     shares = reachable_shares(rows, shares)
-    multipliers = fit_multipliers(rows, shares)
-    moved = [(F.get("membership", i) - float(s)) * float(m) for i, (s, m) in enumerate(zip(shares, multipliers))]
-    rate = F.least(F.greatest(1 - sum(moved), F.lit(0.0)), F.lit(1.0))
-    return rows.drop("rate").withColumn("rate", rate)
+    return rows.withColumns({"rate": rate_after(fit_rates(rows, shares), shares),
+                             "aimed_shares": F.array(*[F.lit(float(s)) for s in shares])})
 
 
 def drawn(key: Column, rate: Column) -> Column:

@@ -12,7 +12,7 @@ from flowlens.llm.language_id import fit_language_model, predict_language
 from flowlens.llm.license_scan import scan_licenses
 from flowlens.llm.license_texts import PHRASES, TEMPLATES
 from flowlens.llm.maxent_lm import score_texts
-from flowlens.llm.mixing import mix_to_targets
+from flowlens.llm.mixing import fit_rates, mix_to_targets, rate_after
 from flowlens.llm.weak_labels import classify_quality
 
 
@@ -132,6 +132,32 @@ def test_rates_give_each_domain_its_share(spark):
     assert odd.count() == len(ODD_TEXTS) and mix_to_targets(docs.limit(0).drop("domain"), docs, targets).count() == 0
 
 
+def test_rates_match_a_fit_over_all_documents_at_once(spark):
+    rng = np.random.default_rng(8)
+    n_words, member = rng.integers(0, 400, 500), rng.dirichlet([0.4, 0.2, 0.1], 500)
+    targets = np.array([0.3, 0.5, 0.2])
+    rows = spark.createDataFrame([(i, int(n), m.tolist()) for i, (n, m) in enumerate(zip(n_words, member))],
+                                 "doc_id long, n_words long, membership array<double>").repartition(7)
+    steps = fit_rates(rows, targets)
+    found = np.array([r.rate for r in rows.withColumn("rate", rate_after(steps, targets)).orderBy("doc_id").collect()])
+    apart, rate = member - targets, np.ones(500)
+    curvature = (apart.T * n_words) @ apart
+    for _ in range(len(steps)):
+        rate = np.clip(rate - apart @ np.linalg.pinv(curvature) @ (apart.T @ (n_words * rate)), 0, 1)
+    assert np.allclose(found, rate, atol=1e-6)
+    kept = n_words * found
+    assert np.allclose(kept @ member / kept.sum(), targets, atol=2e-4)
+
+
+def test_scarce_domains_are_aimed_at_with_what_there_is(spark):
+    docs = spark.createDataFrame(_kinds(random.Random(9)), "doc_id long, text string, domain string")
+    mixed = mix_to_targets(docs.drop("domain"), docs.select("text", "domain"), {"good": 1, "poor": 8, "toxic": 1}).collect()
+    weight = np.array([r.n_words * r.rate for r in mixed])
+    aimed = mixed[0].aimed_shares
+    assert np.allclose(weight @ np.array([r.membership for r in mixed]) / weight.sum(), aimed, atol=2e-3)
+    assert math.isclose(sum(aimed), 1) and aimed[0] < 0.12
+
+
 def test_scores_are_finite_without_training_texts(spark):
     docs = table(spark, ["a few words", "", None]).withColumn("train", F.lit(False))
     for row in score_texts(docs, "train").collect():
