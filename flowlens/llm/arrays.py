@@ -11,32 +11,40 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Arrays that one call adds up.
+#: Pieces that one call adds up, and the most numbers in a piece.
 FAN_IN = 32
+PIECE = 1 << 17
 
 
 def summed_over_tasks(rows: DataFrame, of: Callable[[Iterable[pa.RecordBatch]], dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
     """The sums by name of the float64 arrays that ``of`` makes of each partition of ``rows``.
 
-    Names and array sizes must not grow with the data: one array a name reaches the
-    driver.  The sums meet in a tree, so no task reads more than ``FAN_IN`` arrays a name.
+    Arrays of a name are equally long in all partitions; one array a name reaches the driver.
+    They are added in pieces that meet in a tree, so a call holds ``FAN_IN`` pieces of a
+    megabyte, however long the arrays are and however many partitions there are.
     """
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = of(batches)
         task = TaskContext.get().partitionId()
         for name, values in found.items():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([name]), pa.array([task], pa.int64()),
-                 pa.array([np.asarray(values, np.float64).tobytes()], pa.binary())], ["name", "part", "data"])
+            values = np.asarray(values, np.float64)
+            for piece in range(-(-len(values) // PIECE)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([name]), pa.array([piece], pa.int64()), pa.array([task], pa.int64()),
+                     pa.array([values[piece * PIECE:(piece + 1) * PIECE].tobytes()], pa.binary())],
+                    ["name", "piece", "part", "data"])
 
     def add(group: pd.DataFrame) -> pd.DataFrame:
+        first = group.iloc[:1]
         total = sum(np.frombuffer(x) for x in group["data"])
-        return pd.DataFrame({"name": group["name"].iloc[:1], "part": group["part"].iloc[:1] // FAN_IN,
-                             "data": [total.tobytes()]})
+        return first.assign(part=first["part"] // FAN_IN, data=[total.tobytes()])
 
-    schema = "name string, part long, data binary"
+    schema = "name string, piece long, part long, data binary"
     parts, sums = rows.rdd.getNumPartitions(), rows.mapInArrow(each, schema)
     while parts > 1:
-        sums = sums.groupBy("name", F.expr(f"part div {FAN_IN}")).applyInPandas(add, schema)
+        sums = sums.groupBy("name", "piece", F.expr(f"part div {FAN_IN}")).applyInPandas(add, schema)
         parts = -(-parts // FAN_IN)
-    return {r["name"]: np.frombuffer(r["data"]) for r in sums.collect()}
+    pieces: dict[str, dict[int, np.ndarray]] = {}
+    for r in sums.collect():
+        pieces.setdefault(r["name"], {})[r["piece"]] = np.frombuffer(r["data"])
+    return {name: np.concatenate([own[i] for i in sorted(own)]) for name, own in pieces.items()}
