@@ -7,13 +7,15 @@ string.  Text can then grow at its end or change in the middle, and only prefixe
 the change are looked at again (``PrefixTokens``).
 
 Texts are cut by a split pattern first, and each piece is encoded by itself.  Words
-repeat, so a task remembers the short pieces that it has met.
+repeat and begin alike, so a task remembers the short pieces that it has met and the last
+tokens of their prefixes.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import struct
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -60,6 +62,7 @@ class Vocabulary:
         # byte, no token can reach further than the first string that isn't here
         self.ends = dict.fromkeys((t[i:] for t in self.ranks for i in range(1, len(t))), -1) | self.ranks
         self.neighbours: dict[tuple[int, int], bool] = {}
+        self.prefixes: dict[bytes, int] = {}
         self.pieces = _Pieces(self)
 
     def merged(self, data: bytes) -> list[int]:
@@ -84,9 +87,47 @@ class Vocabulary:
             self.neighbours[before, token] = known
         return known
 
+    def last_token(self, prefix: bytes) -> int:
+        """The last token of a short byte string, -1 if it is empty.
+
+        Exactly one token fits, mostly the longest, so only the prefixes before tried tokens
+        are looked at.  Words that begin alike share what is remembered of their prefixes.
+        """
+        ends, tried, size = self.ends.get, [], len(prefix)
+        for start in range(size - 1, -1, -1):
+            token = ends(prefix[start:])
+            if token is None:
+                break
+            if token >= 0:
+                tried.append(start)
+                tried.append(token)
+        last = -1
+        while tried:
+            last, shorter = tried.pop(), prefix[:tried.pop()]
+            before = self.prefixes.get(shorter)
+            if before is None:
+                before = self.last_token(shorter)
+            fits = self.neighbours.get((before, last))
+            if fits or fits is None and self.may_follow(before, last):
+                break
+        if len(self.prefixes) >= REMEMBERED:
+            self.prefixes.clear()
+        self.prefixes[prefix] = last
+        return last
+
+    def short(self, data: bytes) -> list[int]:
+        """The tokens of a short byte string, from the last one of each prefix."""
+        out = []
+        while data:
+            last = self.prefixes.get(data)
+            out.append(self.last_token(data) if last is None else last)
+            data = data[:-len(self.tokens[out[-1]])]
+        return out[::-1]
+
     def forget(self) -> None:
         """Empty the memories, which a worker would else keep for its next tasks."""
         self.neighbours.clear()
+        self.prefixes.clear()
         self.pieces.clear()
 
     def encode(self, text: str) -> bytes:
@@ -106,16 +147,20 @@ class _Pieces(dict):
 
     def __missing__(self, piece: str) -> bytes:
         data = piece.encode("utf-8", "replace")
+        if len(piece) > SHORT_PIECE:
+            return _packed(PrefixTokens(self.vocabulary, data).tokens())
         whole = self.vocabulary.ranks.get(data)
-        ids = [whole] if whole is not None else PrefixTokens(self.vocabulary, data).tokens()
-        out = b"".join(i.to_bytes(4, "little") for i in ids)
-        if len(piece) <= SHORT_PIECE:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[piece] = out
+        out = _packed([whole] if whole is not None else self.vocabulary.short(data))
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[piece] = out
         return out
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class PrefixTokens:
     """The last token of every prefix of a byte string, kept while the string changes."""
 

@@ -7,6 +7,7 @@ import pytest
 import tiktoken
 from llm.samples import ODD_TEXTS, near_copies, table
 
+from flowlens.llm import byte_bpe
 from flowlens.llm.byte_bpe import SPLIT_PATTERN, PrefixTokens, encode_texts, round_trip_digests
 from flowlens.llm.queries import vocabulary_50k
 
@@ -32,6 +33,14 @@ def test_random_texts_encode_as_by_merging(vocabulary, known):
         assert vocabulary.decode(ids) == text.encode()
 
 
+def test_full_memories_start_anew(vocabulary, known, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 7)
+    vocabulary.forget()
+    for text in near_copies(seed=4, families=4, members=2):
+        assert np.frombuffer(vocabulary.encode(text), np.uint32).tolist() == known.encode_ordinary(text)
+        assert max(map(len, (vocabulary.pieces, vocabulary.prefixes, vocabulary.neighbours))) <= 7
+
+
 def test_appending_and_editing_keep_the_encoding_of_the_whole(vocabulary):
     rng = random.Random(3)
     for _ in range(300):
