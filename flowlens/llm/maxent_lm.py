@@ -3,8 +3,9 @@
 The chance of a word is that of its class after the words before it, times its own within
 the class.  Classes are cut from the frequent words, equal in tokens, and all rarer words
 are the last class.  Three hashed features of the context (the previous word, the previous
-two, and the one before the previous) weigh the classes in a softmax, whose weights are
-fitted by gradient steps summed over all training texts.
+two, and the one before the previous) weigh the classes in a softmax.  Its weights are
+fitted by steps over all training texts until the texts hardly get likelier, and there are
+more of them the more tokens there are to learn from.
 
 Word counts cover every training text and are as large as its vocabulary.  The counts of
 at most ``HEAD_WORDS`` frequent words are broadcast; occurrences of all others are packed
@@ -29,8 +30,12 @@ from flowlens.session import materialize
 
 HEAD_WORDS = 200_000
 CLASSES = 16
-BITS = 14
-STEPS = 2
+#: Fewest and most bits of a context bucket, and the tokens of a bucket in between, also in bits.
+LEAST_BITS, MOST_BITS, BUCKET_BITS = 14, 18, 11
+#: The fit ends with a step that adds less than this to a token's log-likelihood.
+LEAST_GAIN = 0.002
+#: Inverse variance of the weights' Gaussian prior, which keeps rare contexts near no effect.
+PRIOR = 10.0
 #: Features of a context.
 FEATURES = 3
 #: Rare-word occurrences that one bucket should hold on average.
@@ -67,8 +72,8 @@ def tokens_of(chunk) -> Words:
     return Words(out, words.first + np.arange(len(n) + 1))
 
 
-def contexts(tokens: Words) -> np.ndarray:
-    """(feature, token) buckets of what stands before each token; a text starts after two ends."""
+def contexts(tokens: Words, size: int) -> np.ndarray:
+    """(feature, token) buckets, out of ``size``, of what stands before each token; a text starts after two ends."""
     before = np.append(END, tokens.hash[:-1])
     earlier = np.append(END, before[:-1])
     starts = tokens.first[:-1]
@@ -76,12 +81,21 @@ def contexts(tokens: Words) -> np.ndarray:
     second = starts + 1
     earlier[second[second < tokens.first[1:]]] = END
     mix = np.stack([before * _FACTORS[0], before * _FACTORS[1] ^ earlier * _FACTORS[2], earlier * _FACTORS[3]])
-    return (mixed(mix) >> np.uint64(64 - BITS)).astype(np.int64)
+    return (mixed(mix) >> np.uint64(65 - size.bit_length())).astype(np.int64)
+
+
+def class_sums(weights: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """(token, class) sums of the weights of each context; the last row of weights is constant."""
+    total = weights[found[0]]
+    for feature in found[1:]:
+        total += weights[feature]
+    total += weights[-1]
+    return total
 
 
 def class_logs(weights: np.ndarray, found: np.ndarray) -> np.ndarray:
-    """(token, class) natural logarithms of the class chances; the last row of weights is constant."""
-    total = weights[found[0]] + weights[found[1]] + weights[found[2]] + weights[-1]
+    """(token, class) natural logarithms of the class chances."""
+    total = class_sums(weights, found)
     total -= total.max(axis=1, keepdims=True)
     return total - np.log(np.exp(total).sum(axis=1, keepdims=True))
 
@@ -171,36 +185,66 @@ def frequent_words(counted: DataFrame, n_words: int, n_tokens: int) -> FrequentW
 
 
 def fit_class_weights(texts: DataFrame, frequent, n_tokens: int) -> np.ndarray:
-    """(context bucket, class) weights and a constant row, by steps over all ``texts``."""
+    """(context bucket, class) weights and a constant row, fitted to all ``texts``.
+
+    Steps are scaled by the curvature and keep their momentum until it leads downhill; one
+    that lowers the likelihood is halved.  Each is one pass over the texts, and they end once
+    a step gains less than ``LEAST_GAIN`` a token.
+    """
     context = texts.sparkSession.sparkContext
-    size = 1 << BITS
-    weights = np.zeros((size + 1, CLASSES), np.float32)
-    weights[-1] = np.log(frequent.value.totals / frequent.value.totals.sum() + 1e-9)
-    for _ in range(STEPS):
-        current = context.broadcast(weights)
-
-        def slopes(batches: Iterable[pa.RecordBatch]) -> dict[str, np.ndarray]:
-            slope, seen = np.zeros((CLASSES, size)), np.zeros(size)
+    size = 1 << min(max(n_tokens.bit_length() - BUCKET_BITS, LEAST_BITS), MOST_BITS)
+    constant = np.log(frequent.value.totals / frequent.value.totals.sum() + 1e-9)
+    weights, step, kept = np.zeros((size, CLASSES)), np.zeros((size, CLASSES)), 0
+    observed, best = None, -np.inf
+    while True:
+        current = context.broadcast(np.vstack([weights, constant]).astype(np.float32))
+        first = observed is None
+
+        def expect(batches: Iterable[pa.RecordBatch]) -> dict[str, np.ndarray]:
+            expected, log_total = np.zeros((CLASSES, size)), 0.0
+            seen = np.zeros((CLASSES, size)) if first else None
             for batch in batches:
                 for chunk in text_chunks(batch.column(0)):
                     tokens = tokens_of(chunk)
-                    found = contexts(tokens)
-                    error = -np.exp(class_logs(current.value, found))
-                    error[np.arange(len(error)), frequent.value.find(tokens.hash)[2]] += 1
+                    found = contexts(tokens, size)
+                    chances = class_sums(current.value, found)
+                    highest = chances.max(axis=1)
+                    chances = np.exp(chances - highest[:, None])
+                    total = chances.sum(axis=1)
+                    log_total += (np.log(total) + highest).sum(dtype=np.float64)
+                    chances = (chances / total[:, None]).T.astype(np.float64)
                     for feature in found:
-                        seen += np.bincount(feature, minlength=size)
                         for k in range(CLASSES):
-                            slope[k] += np.bincount(feature, error[:, k], size)
-            return {"slope": slope.ravel(), "seen": seen}
-
-        sums = summed_over_tasks(texts, slopes)
+                            expected[k] += np.bincount(feature, chances[k], size)
+                    if first:
+                        classes = frequent.value.find(tokens.hash)[2]
+                        for feature in found:
+                            seen += np.bincount(classes * size + feature, minlength=CLASSES * size).reshape(CLASSES, size)
+            sums = {"expected": expected.ravel(), "log_total": np.array([log_total])}
+            return sums | {"observed": seen.ravel()} if first else sums
+
+        sums = summed_over_tasks(texts, expect)
+        current.unpersist()
         if not sums:
             break
-        chance = np.exp(weights[-1])
-        scale = FEATURES * (sums["seen"][:, None] * chance * (1 - chance) + 5)
-        weights = weights.copy()
-        weights[:-1] += (sums["slope"].reshape(CLASSES, size).T / scale).astype(np.float32)
-    return weights
+        if first:
+            observed = sums["observed"].reshape(CLASSES, size).T
+            chance = np.exp(constant)
+            scale = FEATURES * observed.sum(axis=1, keepdims=True) * chance * (1 - chance) + PRIOR
+        likelihood = (weights * observed).sum() - sums["log_total"][0] - PRIOR / 2 * (weights ** 2).sum()
+        if likelihood < best:  # too far
+            step, kept = step / 2, 0
+            weights = weights - step
+            continue
+        if likelihood - best < LEAST_GAIN * n_tokens:
+            break
+        best = likelihood
+        slope = observed - sums["expected"].reshape(CLASSES, size).T - PRIOR * weights
+        if (step * slope).sum() < 0:
+            kept = 0
+        step = kept / (kept + 3) * step + slope / scale
+        weights, kept = weights + step, kept + 1
+    return np.vstack([weights, constant]).astype(np.float32)
 
 
 def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -250,7 +294,7 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
                 known, counts, classes = frequent.value.find(tokens.hash)
                 n = chunk.stop - chunk.start
                 logs = np.where(known, np.log10(counts + 0.5), 0.0)
-                chances = class_logs(weights.value, contexts(tokens))[np.arange(len(classes)), classes]
+                chances = class_logs(weights.value, contexts(tokens, len(weights.value) - 1))[np.arange(len(classes)), classes]
                 within = chances / np.log(10) - np.log10(frequent.value.totals)[classes]
                 number = next_row + np.arange(n)
                 next_row += n

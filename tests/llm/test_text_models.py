@@ -79,6 +79,14 @@ def test_language_model_scores(spark):
     assert score_texts(docs.limit(0), "train").count() == 0
 
 
+def test_language_model_learns_what_the_context_settles(spark):
+    rng = random.Random(8)
+    own = words(rng, 40)
+    docs = table(spark, [" ".join(f"the {w}" for w in rng.choices(own, k=500)) for _ in range(200)])
+    found = score_texts(docs.withColumn("train", F.lit(True)), "train").agg(F.sum("score") / F.sum("n_tokens")).first()[0]
+    assert found > -math.log10(40) / 2 - 0.012  # only every other word is open
+
+
 def _kinds(rng):
     """Made-up documents: plain, of symbols, or with insults."""
     rows = []
