@@ -11,6 +11,9 @@ aggregate groups by the id alone and keeps ``first()`` of each column.
 ``first()`` over a string would force a sort-based aggregate, so with
 strings it groups by all carried columns instead (a DISTINCT), which is the
 same because copies are identical.
+
+Many numbers travel as one array, which needs half the aggregation memory of
+``first()`` per column and far less generated code.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from flowlens.schema import LABEL, NUMERIC_FEATURES, RECORD_ID
 # Column types an aggregation buffer holds in place (no sort-based fallback).
 FIXED_WIDTH = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                T.DoubleType, T.DateType, T.TimestampType, T.TimestampNTZType)
+# From so many double columns on, they are packed.
+WIDE = 8
 
 
 def connections(records: DataFrame, key: str = RECORD_ID,
@@ -39,6 +44,11 @@ def connections(records: DataFrame, key: str = RECORD_ID,
     """
     cols = list(records.columns) if columns is None else [key, *[c for c in columns if c != key]]
     chosen = records.select(*cols)
+    numbers = [c for c in cols if c != key and isinstance(chosen.schema[c].dataType, T.DoubleType)]
+    if len(numbers) >= WIDE:
+        packed = chosen.select(*[c for c in cols if c not in numbers], F.array(*numbers).alias("_numbers")).distinct()
+        return packed.select(*[F.get("_numbers", F.lit(numbers.index(c))).alias(c) if c in numbers else c
+                               for c in cols])
     if all(isinstance(chosen.schema[c].dataType, FIXED_WIDTH) for c in cols):
         return chosen.dropDuplicates([key])
     return chosen.distinct()

@@ -103,3 +103,15 @@ def test_copies_count_once(spark):
     assert once.count() == 3
     assert {r["label"]: r["n"] for r in value_counts(once.select("label")).collect()} == {"a": 2, "b": 1}
     assert math.isclose(once.agg(F.sum("conn_id")).first()[0], 6)
+
+
+def test_wide_copies_become_one_row_with_its_nulls(spark):
+    names = [f"n{j}" for j in range(10)]
+    rows = [(1, None, *[None if j == 3 else float(j) for j in range(10)]), (2, "x", *map(float, range(10)))]
+    df = spark.createDataFrame(rows * 3, "id long, word string, " + ", ".join(f"{n} double" for n in names))
+    for columns in (["word", *names], names):
+        once = connections(df, "id", columns)
+        assert once.columns == ["id", *columns]
+        assert sorted(map(tuple, once.collect())) == sorted(map(tuple, df.select("id", *columns).distinct().collect()))
+        # one array of numbers is carried, not a pair of buffers per column
+        assert "first(" not in once._jdf.queryExecution().optimizedPlan().toString()
