@@ -1,7 +1,7 @@
 """k-means clustering, assignment, scoring, model selection and silhouette.
 
 Lloyd's algorithm runs as Spark jobs.  Each iteration is one pass over the
-persisted rows: every Arrow batch finds each row's nearest centre with numpy
+rows, which are packed once for all iterations: every Arrow batch finds each row's nearest centre with numpy
 and emits one partial row per cluster (count and coordinate sums), and Spark
 adds the partials per cluster, so only k x d numbers come back to the driver.
 Starting centres are the rows with the smallest salted hash of their key,
@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from flowlens.functions.hashing import kmeans_salt, unit_hash
 from flowlens.functions.vectors import exact_double_text
+from flowlens.operators.points import pack_points, unpack_points
 
 # The per-batch kernels below run in Python workers.  Pickling this module's
 # functions by value lets executors run them without an installed copy of
@@ -107,16 +108,13 @@ def start_centres(df: DataFrame, key: str, features: Sequence[str], k: int,
     return [tuple(float(r[c]) for c in features) for r in rows]
 
 
-def _partial_sums(data: DataFrame, features: Sequence[str],
-                  centres: dict[int, np.ndarray]) -> list:
+def _partial_sums(packed: DataFrame, d: int, centres: dict[int, np.ndarray]) -> list:
     """Per model and cluster: row count and coordinate sums of the rows nearest to it.
 
     ``centres`` maps a model id to its k x d centres; all models are served by
-    the same pass over ``data``.  Each task adds up its own rows and emits one
+    the same pass over the ``packed`` points of ``d`` coordinates.  Each task adds up its own rows and emits one
     partial row per model and cluster; Spark adds the partials.
     """
-    features = list(features)
-    d = len(features)
     schema = T.StructType(
         [T.StructField("model", T.IntegerType()), T.StructField("cluster", T.IntegerType()),
          T.StructField("n", T.LongType())]
@@ -128,7 +126,7 @@ def _partial_sums(data: DataFrame, features: Sequence[str],
         for pdf in batches:
             if pdf.empty:
                 continue
-            points = _points(pdf, features)
+            points = unpack_points(pdf, d)
             for model, c in centres.items():
                 k = c.shape[0]
                 cluster, _ = nearest_centres(points, c)
@@ -145,7 +143,7 @@ def _partial_sums(data: DataFrame, features: Sequence[str],
             yield frame[frame["n"] > 0]
 
     totals = [F.sum("n").alias("n")] + [F.sum(f"s{j}").alias(f"s{j}") for j in range(d)]
-    return (data.select(*features).mapInPandas(partials, schema)
+    return (packed.mapInPandas(partials, schema)
             .groupBy("model", "cluster").agg(*totals).collect())
 
 
@@ -163,11 +161,12 @@ def lloyd_many(data: DataFrame, features: Sequence[str],
     current = {m: [tuple(float(x) for x in c) for c in cs] for m, cs in starts.items()}
     done = {m: 0 for m in starts}
     running = set(starts)
+    packed = pack_points(data, features)
     for _ in range(max_iter):
         if not running:
             break
-        sums = _partial_sums(data, features, {m: np.asarray(current[m], dtype=np.float64)
-                                              for m in sorted(running)})
+        sums = _partial_sums(packed, len(features), {m: np.asarray(current[m], dtype=np.float64)
+                                                      for m in sorted(running)})
         moved = {m: list(current[m]) for m in running}
         for r in sums:
             n = r["n"]

@@ -47,7 +47,7 @@ from flowlens.operators.scaling import (
 from flowlens.schema import (
     CATEGORICAL_FEATURES, LABEL, MIXED_FEATURES, NUMERIC_FEATURES, RECORD_ID,
 )
-from flowlens.session import materialize, output_path
+from flowlens.session import materialize, output_path, store
 from flowlens.sources.sinks import write_table
 from flowlens.sources.tables import (
     read_attack_classes, read_records, read_service_catalog,
@@ -221,16 +221,15 @@ def feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardized(spark: SparkSession, data_dir: str, keep_label: bool = False):
-    """``conn_id, z_0..z_37`` of the numeric rows, their moments and the pinned rows.
+    """``conn_id, z_0..z_37`` of the numeric rows, and their moments.
 
-    The numeric rows are checkpointed once; ``z`` is a projection over them,
-    so every pass of a fit re-reads the pinned rows and recomputes ``z``.
+    The numeric rows are stored once as a table; ``z`` is a projection over it.
     """
     columns = [LABEL, *NUMERIC_FEATURES] if keep_label else list(NUMERIC_FEATURES)
-    rows = materialize(_numeric(spark, data_dir, columns))
+    rows = store(_numeric(spark, data_dir, columns))
     moments = fit_moments(rows)
     z = rows.select(KEY, *([LABEL] if keep_label else []), *standardized_columns(moments))
-    return z, moments, rows
+    return z, moments
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -504,60 +503,56 @@ def classifier_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_kmeans(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = SEED):
     """k-means on the standardized rows from hash-ordered starting rows.
 
-    Returns the model, the standardized rows and the pinned rows under them.
+    Returns the model and the standardized rows.
     """
-    z, _, pinned = standardized(spark, data_dir)
+    z, _ = standardized(spark, data_dir)
     features = z_names(len(NUMERIC_FEATURES))
-    return cluster.fit_kmeans(z, KEY, features, k, seed=seed), z, pinned
+    return cluster.fit_kmeans(z, KEY, features, k, seed=seed), z
 
 
 def kmeans_fit(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """``cluster, center`` of k-means with k = 10."""
-    model, z, pinned = fit_kmeans(spark, data_dir, k)
-    pinned.unpersist()
+    model, _ = fit_kmeans(spark, data_dir, k)
     return model.centre_table(spark)
 
 
 def assign_clusters(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """``conn_id, cluster``: nearest centre of each standardized row."""
-    model, z, pinned = fit_kmeans(spark, data_dir, k)
+    model, z = fit_kmeans(spark, data_dir, k)
     return cluster.assign_clusters(z, KEY, model)
 
 
 def centroid_distance(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """``conn_id, cluster, distance`` to the row's own centre."""
-    model, z, pinned = fit_kmeans(spark, data_dir, k)
+    model, z = fit_kmeans(spark, data_dir, k)
     return cluster.centroid_distance(z, KEY, model)
 
 
 def clustering_score(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """``k, score, n``: mean unsquared distance of rows to their nearest centre."""
-    model, z, pinned = fit_kmeans(spark, data_dir, k)
+    model, z = fit_kmeans(spark, data_dir, k)
     score, n = cluster.clustering_score(z, model)
-    pinned.unpersist()
     return spark.createDataFrame([(k, score, n)], "k int, score double, n bigint")
 
 
 def sweep(spark: SparkSession, data_dir: str, max_k: int = DEFAULT_K, seed: int = SEED):
-    z, _, pinned = standardized(spark, data_dir)
+    z, _ = standardized(spark, data_dir)
     features = z_names(len(NUMERIC_FEATURES))
     results = cluster.k_sweep(z, KEY, features, list(range(10, max_k + 1, 10)), seed=seed)
-    return results, z, pinned
+    return results, z
 
 
 def k_sweep(spark: SparkSession, data_dir: str, max_k: int = 30) -> DataFrame:
     """``k, score`` for k = 10, 20, ... up to ``max_k``."""
-    results, z, pinned = sweep(spark, data_dir, max_k)
-    pinned.unpersist()
+    results, _ = sweep(spark, data_dir, max_k)
     return spark.createDataFrame([(r.k, r.score) for r in results], "k int, score double")
 
 
 def select_clusters(spark: SparkSession, data_dir: str, max_k: int = 30) -> cluster.SweepResult:
     """The best fit of the sweep; its model is stored as ``record_clusters``."""
-    z, moments, pinned = standardized(spark, data_dir)
+    z, moments = standardized(spark, data_dir)
     best = cluster.best_of(cluster.k_sweep(z, KEY, z_names(len(NUMERIC_FEATURES)), list(range(10, max_k + 1, 10)),
                                            seed=SEED))
-    pinned.unpersist()
     StoredClusters(moments, best.model).save(spark, output_path(spark, "record_clusters", data_dir))
     return best
 
@@ -589,11 +584,10 @@ def format_assignments(spark: SparkSession, data_dir: str, max_k: int = 30,
 
 def kmeans_random_start(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """``cluster, center, score``: k-means from k random rows, seed free."""
-    z, _, pinned = standardized(spark, data_dir)
+    z, _ = standardized(spark, data_dir)
     features = z_names(len(NUMERIC_FEATURES))
     model = cluster.fit_kmeans(z, KEY, features, k, salt=kmeans_salt(fresh_seed()))
     score, _ = cluster.clustering_score(z, model)
-    pinned.unpersist()
     return model.centre_table(spark).withColumn("score", F.lit(score).cast("double"))
 
 
@@ -603,7 +597,7 @@ def cluster_label_counts(spark: SparkSession, data_dir: str, k: int = DEFAULT_K)
     Reads the clusters against the analysts' labels (null included), which
     shows whether a cluster gathers one kind of traffic.
     """
-    z, _, pinned = standardized(spark, data_dir, keep_label=True)
+    z, _ = standardized(spark, data_dir, keep_label=True)
     features = z_names(len(NUMERIC_FEATURES))
     model = cluster.fit_kmeans(z, KEY, features, k, seed=SEED)
     assigned = model.annotate(z, keep=[LABEL])
@@ -617,7 +611,7 @@ def kmeans_outliers(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
     A triage list under the k = 10 fit; ties in distance go to the smaller id.
     Spark keeps only the best ``top`` rows per task before merging them.
     """
-    model, z, _ = fit_kmeans(spark, data_dir, k)
+    model, z = fit_kmeans(spark, data_dir, k)
     distances = cluster.centroid_distance(z, KEY, model)
     order = [F.col("distance").desc(), F.col(KEY).asc()]
     ranked = distances.orderBy(*order).limit(top).collect()
@@ -627,12 +621,11 @@ def kmeans_outliers(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
 
 def learn_usual_traffic(history: DataFrame, path: str, k: int = DEFAULT_K, share: float = 0.99) -> StoredClusters:
     """Clusters of past traffic with the distance that ``share`` of it keeps; stored at ``path``."""
-    rows = materialize(history.select(KEY, *NUMERIC_FEATURES))
+    rows = store(history.select(KEY, *NUMERIC_FEATURES))
     moments = fit_moments(rows)
     z = rows.select(KEY, *standardized_columns(moments))
     model = cluster.fit_kmeans(z, KEY, z_names(len(NUMERIC_FEATURES)), k, seed=SEED)
     limit = exact_quantile(materialize(cluster.centroid_distance(z, KEY, model), keep_in_memory=False), "distance", share)
-    rows.unpersist()
     clusters = StoredClusters(moments, model, limit)
     clusters.save(history.sparkSession, path)
     return clusters
@@ -661,10 +654,9 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_silhouette(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """``silhouette`` of the k = 10 assignment, squared Euclidean distance."""
-    model, z, pinned = fit_kmeans(spark, data_dir, k)
+    model, z = fit_kmeans(spark, data_dir, k)
     assigned = materialize(model.annotate(z, keep=[KEY], with_features=True))
     value = cluster.silhouette(assigned, model.features, "cluster")
     assigned.unpersist()
-    pinned.unpersist()
     return spark.createDataFrame([(value,)], "silhouette double")
 

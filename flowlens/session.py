@@ -86,3 +86,14 @@ def materialize(df: DataFrame, keep_in_memory: bool = True) -> DataFrame:
     if keep_in_memory:
         pinned = pinned.persist(StorageLevel.MEMORY_AND_DISK)
     return pinned
+
+
+def store(df: DataFrame, name: str = "rows") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and return that table.
+
+    For wide rows that many passes read: each pass scans only its own columns, and the
+    rows take no executor memory between passes, however many there are.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
