@@ -655,8 +655,7 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_silhouette(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """``silhouette`` of the k = 10 assignment, squared Euclidean distance."""
     model, z = fit_kmeans(spark, data_dir, k)
-    assigned = materialize(model.annotate(z, keep=[KEY], with_features=True))
+    assigned = store(model.annotate(z, with_features=True))
     value = cluster.silhouette(assigned, model.features, "cluster")
-    assigned.unpersist()
     return spark.createDataFrame([(value,)], "silhouette double")
 
