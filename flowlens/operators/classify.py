@@ -1,9 +1,9 @@
 """Binary classifiers of connections: linear SVM, logistic regression, trees.
 
 Only model-sized state (weights, a tree) ever reaches the driver.  The linear
-SVM is fitted here as full-batch subgradient descent: each step is one
-aggregate pass over the persisted training rows with the current weights as
-literals, and its 38 partial sums plus a count come back to the driver.
+SVM is fitted here as full-batch subgradient descent: the training rows are
+packed once, each step is one pass over them, and its 38 sums plus a count
+come back to the driver.
 Logistic regression and trees use ``pyspark.ml``; linear models are scored by
 a plain column expression rather than a vector UDF.
 """
@@ -12,9 +12,13 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.classification import (
     DecisionTreeClassifier, LogisticRegression, RandomForestClassifier,
 )
@@ -22,8 +26,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.functions.vectors import dot, dot_sql, sql_name
-from flowlens.session import materialize, scratch_path
+from flowlens.functions.vectors import dot
+from flowlens.operators.points import pack_points, unpack_points
+from flowlens.session import scratch_path
+
+# Executors run the gradient's function without an installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @dataclass(frozen=True)
@@ -56,7 +64,7 @@ def positive_probability(margin: Column) -> Column:
 
 def fit_linear_svm(train: DataFrame, features: Sequence[str], target: str = "target",
                    iterations: int = 10, step: float = 1.0, reg_param: float = 0.01,
-                   tolerance: float = 0.001, persist: bool = True) -> LinearModel:
+                   tolerance: float = 0.001) -> LinearModel:
     """Linear SVM by full-batch subgradient steps on L2-regularized hinge loss.
 
     With ``s = 2*target - 1`` and ``w_0 = 0``, step ``t`` computes
@@ -67,39 +75,56 @@ def fit_linear_svm(train: DataFrame, features: Sequence[str], target: str = "tar
     deterministic.
     """
     features = tuple(features)
-    data = train.select(*[F.col(c).cast("double").alias(f"_x{j}") for j, c in enumerate(features)],
-                        (F.lit(2.0) * F.col(target).cast("double") - F.lit(1.0)).alias("_s"))
-    if persist:
-        data = materialize(data)
-    xs = [f"_x{j}" for j in range(len(features))]
-    gradient = ["count(1) AS n"] + [
-        f"sum(CASE WHEN _active THEN -_s * {sql_name(x)} ELSE 0.0D END) AS g{j}"
-        for j, x in enumerate(xs)]
-    w = [0.0] * len(features)
+    d = len(features)
+    signed = train.withColumn("_s", F.lit(2.0) * F.col(target).cast("double") - F.lit(1.0))
+    packed = pack_points(signed, [*features, "_s"])
+    w = [0.0] * d
     steps = 0
-    try:
-        for t in range(1, iterations + 1):
-            flagged = data.selectExpr("_s", f"_s * {dot_sql(xs, w)} < 1.0D AS _active", *xs)
-            row = flagged.agg(*[F.expr(g) for g in gradient]).first()
-            n = int(row["n"])
-            if n == 0:
-                break
-            grad = [row[f"g{j}"] / n for j in range(len(features))]
-            root = math.sqrt(t)
-            shrink = 1.0 - (step * reg_param) / root
-            new = [wj * shrink - (step * gj) / root for wj, gj in zip(w, grad)]
-            steps = t
-            diff = math.sqrt(sum((a - b) ** 2 for a, b in zip(new, w)))
-            norm = math.sqrt(sum(a * a for a in new))
-            w = new
-            if t >= 2 and diff < tolerance * max(norm, 1.0):
-                break
-    finally:
-        if persist:
-            data.unpersist()
+    for t in range(1, iterations + 1):
+        n, total = _hinge_gradient(packed, w)
+        if n == 0:
+            break
+        grad = [g / n for g in total]
+        root = math.sqrt(t)
+        shrink = 1.0 - (step * reg_param) / root
+        new = [wj * shrink - (step * gj) / root for wj, gj in zip(w, grad)]
+        steps = t
+        diff = math.sqrt(sum((a - b) ** 2 for a, b in zip(new, w)))
+        norm = math.sqrt(sum(a * a for a in new))
+        w = new
+        if t >= 2 and diff < tolerance * max(norm, 1.0):
+            break
     return LinearModel(features, tuple(w), steps)
 
 
+def _hinge_gradient(packed: DataFrame, w: Sequence[float]) -> tuple[int, list[float]]:
+    """Row count, and per feature the sum of ``-s*x`` over the rows with ``s*(w.x) < 1``.
+
+    ``s`` is the last coordinate of each packed point.  ``w.x`` is added in feature order.
+    """
+    d = len(w)
+
+    def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n, total = 0, np.zeros(d)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            points = unpack_points(pdf, d + 1)
+            s = points[:, d]
+            margin = np.zeros(len(points))
+            for j in range(d):
+                margin += points[:, j] * w[j]
+            active = s * margin < 1.0
+            n += len(points)
+            total -= (points[active, :d] * s[active, None]).sum(axis=0)
+        yield pd.DataFrame([[n, *total]], columns=["n", *[f"g{j}" for j in range(d)]])
+
+    schema = ", ".join(["n long", *[f"g{j} double" for j in range(d)]])
+    row = packed.mapInPandas(partials, schema).agg(
+        F.sum("n").alias("n"), *[F.sum(f"g{j}").alias(f"g{j}") for j in range(d)]).first()
+    return int(row["n"] or 0), [row[f"g{j}"] for j in range(d)] if row["n"] else []
+
+
 def assemble(df: DataFrame, features: Sequence[str], out: str = "_features",
              categorical: dict[str, int] | None = None) -> DataFrame:
     """Add a vector column ``out``; categorical features get nominal metadata.

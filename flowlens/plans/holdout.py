@@ -96,7 +96,7 @@ def svm_holdout(df: DataFrame, key: str, features: Sequence[str], label: str = L
         features = tuple(f"_z{i}" for i in range(len(moments.features)))
     data = materialize(data)
     model, fit_seconds = _timed(lambda: fit_linear_svm(
-        data.where(F.col("is_train")), features, iterations=iterations, persist=False))
+        data.where(F.col("is_train")), features, iterations=iterations))
     return _finish(data, positive_margin(model.margin()), model, fit_seconds)
 
 

@@ -448,9 +448,9 @@ def score_all_models(spark: SparkSession, data_dir: str, seed: int = SEED,
     logistic = timed("logistic_regression", lambda: classify.fit_logistic(
         train, NUMERIC_FEATURES))
     svm = timed("linear_svm", lambda: classify.fit_linear_svm(
-        train, NUMERIC_FEATURES, persist=False))
+        train, NUMERIC_FEATURES))
     svm_z = timed("linear_svm_standardized", lambda: classify.fit_linear_svm(
-        train, z, persist=False))
+        train, z))
 
     test = data.where(~F.col("is_train"))
     scored = classify.tree_predictions(tree, test, coded, out="p_tree", categorical=arity)
