@@ -412,12 +412,12 @@ def score_all_models(spark: SparkSession, data_dir: str, seed: int = SEED,
                      forest_seed: int | None = None):
     """Fit the five classifiers on one shared split and score its test rows with all of them.
 
-    One materialized table carries every example with its split flag, raw,
-    coded and standardized features.  Each model is fitted once on its
-    training rows; one projection then adds every model's prediction
+    One stored table carries every example with its split flag, raw and coded
+    features; standardized ones are a projection over it.  Each model is fitted
+    once on its training rows; one projection then adds every model's prediction
     (``p_tree``, ``p_forest``, ``p_logistic``, ``p_svm``, ``p_svm_z``) to the
-    test rows, so scoring is a single pass.  Returns the scored test rows,
-    the fitting seconds per model and the materialized examples.
+    test rows, so scoring is a single pass.  Returns the scored test rows and
+    the fitting seconds per model.
     """
     dictionary = _dictionary(spark, data_dir)
     sizes = arities(dictionary)
@@ -428,8 +428,9 @@ def score_all_models(spark: SparkSession, data_dir: str, seed: int = SEED,
     z = z_names(len(NUMERIC_FEATURES))
     ex = encoded.select(
         KEY, binary_target(LABEL).alias("target"), *NUMERIC_FEATURES,
-        *[f"{c}_code" for c in CATEGORICAL_FEATURES], *standardized_columns(moments))
-    data = materialize(hash_split(ex, KEY, seed=seed).drop("u"))
+        *[f"{c}_code" for c in CATEGORICAL_FEATURES])
+    split = store(hash_split(ex, KEY, seed=seed).drop("u"), "examples")
+    data = split.select("*", *standardized_columns(moments))
     train = data.where(F.col("is_train"))
     arity = {f"{c}_code": sizes[c] + 1 for c in CATEGORICAL_FEATURES}
 
@@ -460,13 +461,13 @@ def score_all_models(spark: SparkSession, data_dir: str, seed: int = SEED,
         classify.positive_probability(logistic.margin()).alias("p_logistic"),
         classify.positive_margin(svm.margin()).alias("p_svm"),
         classify.positive_margin(svm_z.margin()).alias("p_svm_z"))
-    return scored, fit_seconds, data
+    return scored, fit_seconds
 
 
 def classifier_report(spark: SparkSession, data_dir: str, seed: int = SEED,
                       forest_seed: int | None = None) -> tuple[DataFrame, ReportTimings]:
     """Holdout accuracy of all five classifiers on one shared split, with timings."""
-    scored, fit_seconds, data = score_all_models(spark, data_dir, seed, forest_seed)
+    scored, fit_seconds = score_all_models(spark, data_dir, seed, forest_seed)
     start = time.perf_counter()
     counts = scored.agg(F.count(F.lit(1)).alias("n_test"), *[
         F.count_if(F.col("target") == F.col(p)).alias(name) for name, p in MODEL_COLUMNS]).first()
@@ -474,7 +475,6 @@ def classifier_report(spark: SparkSession, data_dir: str, seed: int = SEED,
     n_test = int(counts["n_test"])
     rows = [(name, n_test, int(counts[name]),
              (100.0 * counts[name] / n_test) if n_test else None) for name, _ in MODEL_COLUMNS]
-    data.unpersist()
     report = spark.createDataFrame(
         rows, "model string, n_test bigint, n_correct bigint, accuracy_pct double")
     return report, ReportTimings(fit_seconds, score_seconds)
@@ -485,7 +485,7 @@ def classifier_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
     The counts behind precision and recall of each class, next to accuracy.
     """
-    scored, _, _ = score_all_models(spark, data_dir)
+    scored, _ = score_all_models(spark, data_dir)
     per_model = F.explode(F.array(*[
         F.struct(F.lit(name).alias("model"), F.col(p).alias("prediction"))
         for name, p in MODEL_COLUMNS])).alias("m")

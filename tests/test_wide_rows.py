@@ -29,6 +29,13 @@ def test_packed_points_read_back(spark):
                           equal_nan=True)
 
 
+def test_classifiers_leave_no_rows_in_memory(spark, tmp_path):
+    folder, before = capture(spark, tmp_path), cached(spark)
+    counts = records.classifier_confusion_counts(spark, folder).groupBy("model").agg(F.sum("n").alias("n")).collect()
+    assert len(counts) == 5 and len({r["n"] for r in counts}) == 1
+    assert cached(spark) <= before
+
+
 def test_clusters_leave_no_rows_in_memory(spark, tmp_path):
     folder, before = capture(spark, tmp_path), cached(spark)
     assert records.assign_clusters(spark, folder).count() == 60
