@@ -5,7 +5,8 @@ the class.  Classes are cut from the frequent words, equal in tokens, and all ra
 are the last class.  Three hashed features of the context (the previous word, the previous
 two, and the one before the previous) weigh the classes in a softmax.  Its weights are
 fitted by steps over all training texts until the texts hardly get likelier, and there are
-more of them the more tokens there are to learn from.
+more of them the more tokens there are to learn from.  Texts are read once for that: steps
+read their contexts and classes, packed and counted.
 
 Word counts cover every training text and are as large as its vocabulary.  The counts of
 at most ``HEAD_WORDS`` frequent words are broadcast; occurrences of all others are packed
@@ -38,6 +39,12 @@ LEAST_GAIN = 0.002
 PRIOR = 10.0
 #: Features of a context.
 FEATURES = 3
+#: Tokens for each context bucket that a task of the fit reads at least, as it returns an array of all buckets.
+TASK_TOKENS = 128
+#: Tokens whose contexts are packed together, and contexts that are weighed at once.
+PACKED_TOKENS, WEIGHED = 500_000, 1 << 18
+#: Contexts whose class weights stay in a processor's cache.
+CACHED = 1 << 13
 #: Rare-word occurrences that one bucket should hold on average.
 BUCKET_WORDS = 8_000_000
 END = np.uint64(0xE0D0E0D0E0D0E0D1)
@@ -93,11 +100,26 @@ def class_sums(weights: np.ndarray, found: np.ndarray) -> np.ndarray:
     return total
 
 
-def class_logs(weights: np.ndarray, found: np.ndarray) -> np.ndarray:
-    """(token, class) natural logarithms of the class chances."""
-    total = class_sums(weights, found)
-    total -= total.max(axis=1, keepdims=True)
-    return total - np.log(np.exp(total).sum(axis=1, keepdims=True))
+def class_chances(weights: np.ndarray, found: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """For some contexts after the other: their place, (context, class) sums, chances and the logarithm of what these were divided by."""
+    for start in range(0, found.shape[1], CACHED):
+        own = slice(start, min(start + CACHED, found.shape[1]))
+        sums = class_sums(weights, found[:, own])
+        highest = sums
+        while highest.shape[1] > 1:  # much faster than max() along such short rows
+            highest = np.maximum(highest[:, ::2], highest[:, 1::2])
+        chances = np.exp(sums - highest)
+        total = chances @ np.ones(CLASSES, chances.dtype)
+        chances /= total[:, None]
+        yield own, sums, chances, np.log(total) + highest[:, 0]
+
+
+def class_logs(weights: np.ndarray, found: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Natural logarithm of the chance of each token's own class."""
+    logs = np.empty(len(classes))
+    for own, sums, _, log_total in class_chances(weights, found):
+        logs[own] = sums[np.arange(len(sums)), classes[own]] - log_total
+    return logs
 
 
 def _summed(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -184,49 +206,94 @@ def frequent_words(counted: DataFrame, n_words: int, n_tokens: int) -> FrequentW
     return FrequentWords(words[order], counts[order], classes[order], totals)
 
 
+def _compressed(values: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on, which compresses well if the values are sorted or small."""
+    return pa.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), "zstd", asbytes=True)
+
+
+def _decompressed(data: pa.Buffer, n: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, n * width, "zstd"), np.uint8).reshape(width, n)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def pack_contexts(texts: DataFrame, frequent, size: int) -> DataFrame:
+    """``n, contexts, counts``: the ``n`` different contexts with the class that follows, sorted, and how often they occur.
+
+    A context is the numbers of its buckets, out of ``size``.  Each row packs about ``PACKED_TOKENS`` tokens.
+    """
+    def packed(held: list[np.ndarray]) -> pa.RecordBatch:
+        values, counts = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array([len(values)]), pa.array([_compressed(values)]),
+                                           pa.array([_compressed(counts.astype(np.int32))])], ["n", "contexts", "counts"])
+
+    def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            for chunk in text_chunks(batch.column(0)):
+                tokens = tokens_of(chunk)
+                value = np.zeros(len(tokens.hash), np.int64)
+                for feature in contexts(tokens, size):
+                    value = value * size + feature
+                held.append(value * CLASSES + frequent.value.find(tokens.hash)[2])
+                if sum(map(len, held)) > PACKED_TOKENS:
+                    yield packed(held)
+                    held = []
+        if held:
+            yield packed(held)
+
+    return texts.mapInArrow(each, "n long, contexts binary, counts binary")
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(feature, context) buckets, the class that follows and the count of packed contexts, some at a time."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            n = batch.column(0)[row].as_py()
+            values, counts = (_decompressed(batch.column(i)[row].as_buffer(), n, kind) for i, kind in ((1, np.int64), (2, np.int32)))
+            for start in range(0, len(values), WEIGHED):
+                value = values[start:start + WEIGHED]
+                context = value // CLASSES
+                found = [context // size ** k & size - 1 for k in reversed(range(FEATURES))]
+                yield np.stack(found), value & CLASSES - 1, counts[start:start + WEIGHED]
+
+
 def fit_class_weights(texts: DataFrame, frequent, n_tokens: int) -> np.ndarray:
     """(context bucket, class) weights and a constant row, fitted to all ``texts``.
 
     Steps are scaled by the curvature and keep their momentum until it leads downhill; one
-    that lowers the likelihood is halved.  Each is one pass over the texts, and they end once
-    a step gains less than ``LEAST_GAIN`` a token.
+    that lowers the likelihood is halved.  Each is one pass over the packed contexts, and they
+    end once a step gains less than ``LEAST_GAIN`` a token.
     """
     context = texts.sparkSession.sparkContext
     size = 1 << min(max(n_tokens.bit_length() - BUCKET_BITS, LEAST_BITS), MOST_BITS)
     constant = np.log(frequent.value.totals / frequent.value.totals.sum() + 1e-9)
     weights, step, kept = np.zeros((size, CLASSES)), np.zeros((size, CLASSES)), 0
     observed, best = None, -np.inf
-    while True:
+    packed = materialize(pack_contexts(texts, frequent, size), keep_in_memory=False).coalesce(
+        max(1, n_tokens // (TASK_TOKENS * size)))
+    while n_tokens:
         current = context.broadcast(np.vstack([weights, constant]).astype(np.float32))
         first = observed is None
 
         def expect(batches: Iterable[pa.RecordBatch]) -> dict[str, np.ndarray]:
             expected, log_total = np.zeros((CLASSES, size)), 0.0
-            seen = np.zeros((CLASSES, size)) if first else None
-            for batch in batches:
-                for chunk in text_chunks(batch.column(0)):
-                    tokens = tokens_of(chunk)
-                    found = contexts(tokens, size)
-                    chances = class_sums(current.value, found)
-                    highest = chances.max(axis=1)
-                    chances = np.exp(chances - highest[:, None])
-                    total = chances.sum(axis=1)
-                    log_total += (np.log(total) + highest).sum(dtype=np.float64)
-                    chances = (chances / total[:, None]).T.astype(np.float64)
-                    for feature in found:
-                        for k in range(CLASSES):
-                            expected[k] += np.bincount(feature, chances[k], size)
+            seen = np.zeros(CLASSES * size) if first else None
+            for found, classes, counts in _unpacked(batches, size):
+                chances = np.empty((CLASSES, len(counts)))
+                for own, _, part, logs in class_chances(current.value, found):
+                    chances[:, own] = part.T * counts[own]
+                    log_total += float(logs.astype(np.float64) @ counts[own])
+                for feature in found:
+                    for k in range(CLASSES):
+                        expected[k] += np.bincount(feature, chances[k], size)
                     if first:
-                        classes = frequent.value.find(tokens.hash)[2]
-                        for feature in found:
-                            seen += np.bincount(classes * size + feature, minlength=CLASSES * size).reshape(CLASSES, size)
+                        seen += np.bincount(classes * size + feature, counts, CLASSES * size)
             sums = {"expected": expected.ravel(), "log_total": np.array([log_total])}
-            return sums | {"observed": seen.ravel()} if first else sums
+            return sums | {"observed": seen} if first else sums
 
-        sums = summed_over_tasks(texts, expect)
+        sums = summed_over_tasks(packed, expect)
         current.unpersist()
-        if not sums:
-            break
         if first:
             observed = sums["observed"].reshape(CLASSES, size).T
             chance = np.exp(constant)
@@ -294,7 +361,7 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
                 known, counts, classes = frequent.value.find(tokens.hash)
                 n = chunk.stop - chunk.start
                 logs = np.where(known, np.log10(counts + 0.5), 0.0)
-                chances = class_logs(weights.value, contexts(tokens, len(weights.value) - 1))[np.arange(len(classes)), classes]
+                chances = class_logs(weights.value, contexts(tokens, len(weights.value) - 1), classes)
                 within = chances / np.log(10) - np.log10(frequent.value.totals)[classes]
                 number = next_row + np.arange(n)
                 next_row += n
@@ -305,7 +372,7 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
                      pa.array(tokens.per_text.astype(np.int64)),
                      pa.array(sum_per_text(known.astype(np.int64), tokens.first)),
                      pa.array(sum_per_text(logs, tokens.first)),
-                     pa.array(sum_per_text(within.astype(np.float64), tokens.first)),
+                     pa.array(sum_per_text(within, tokens.first)),
                      *(pa.nulls(n, schema.field(c).type) for c in columns[7:])], schema=schema)
                 if sum(map(len, rare)) > 4_000_000:
                     yield from send()

@@ -4,15 +4,18 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from llm.samples import ODD_TEXTS, table, words
 from pyspark.sql import functions as F
 
-from flowlens.llm import hashed_linear
+from flowlens.llm import hashed_linear, maxent_lm
+from flowlens.llm.arrays import summed_over_tasks
 from flowlens.llm.language_id import fit_language_model, predict_language
 from flowlens.llm.license_scan import scan_licenses
 from flowlens.llm.license_texts import PHRASES, TEMPLATES
 from flowlens.llm.maxent_lm import score_texts
 from flowlens.llm.mixing import fit_rates, mix_to_targets, rate_after
+from flowlens.llm.text import text_chunks
 from flowlens.llm.weak_labels import classify_quality
 
 
@@ -87,6 +90,38 @@ def test_language_model_learns_what_the_context_settles(spark):
     assert found > -math.log10(40) / 2 - 0.012  # only every other word is open
 
 
+def test_language_model_is_fitted_in_few_tasks_on_few_tokens(spark, monkeypatch):
+    own, tasks = words(random.Random(9), 30), []
+
+    def summed(rows, of):
+        tasks.append(rows.rdd.getNumPartitions())
+        return summed_over_tasks(rows, of)
+
+    monkeypatch.setattr(maxent_lm, "summed_over_tasks", summed)
+    docs = table(spark, [" ".join(own[i % 7:]) for i in range(60)]).repartition(12)
+    scores = score_texts(docs.withColumn("train", F.lit(True)), "train")
+    assert len(tasks) > 2 and set(tasks[1:]) == {1}  # each task of a step returns all weights
+    assert scores.count() == 60
+
+
+def test_packed_contexts_are_those_of_the_texts(spark):
+    rng = random.Random(10)
+    own = words(rng, 12)
+    docs = table(spark, [*(" ".join(rng.choices(own, k=rng.randrange(40))) for _ in range(50)), None])
+    known = np.sort(maxent_lm.tokens_of(next(text_chunks(pa.array([" ".join(own)])))).hash)
+    frequent = maxent_lm.FrequentWords(known, np.ones(len(known), np.int64), np.arange(len(known)), np.ones(16))
+    packed = maxent_lm.pack_contexts(docs.select("text"), spark.sparkContext.broadcast(frequent), 1 << 14).collect()
+    packed = pa.RecordBatch.from_pylist([{k: v if k == "n" else bytes(v) for k, v in row.asDict().items()} for row in packed])
+    found, expected = Counter(), Counter()
+    for buckets, classes, counts in maxent_lm._unpacked([packed], 1 << 14):
+        for *key, n in zip(*buckets.tolist(), classes.tolist(), counts.tolist()):
+            found[tuple(key)] += n
+    for chunk in text_chunks(pa.array([row.text for row in docs.collect()])):
+        tokens = maxent_lm.tokens_of(chunk)
+        expected.update(zip(*maxent_lm.contexts(tokens, 1 << 14).tolist(), frequent.find(tokens.hash)[2].tolist()))
+    assert found == expected
+
+
 def _kinds(rng):
     """Made-up documents: plain, of symbols, or with insults."""
     rows = []
