@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 #: The setting that names the folder for job outputs.
 OUTPUT_DIR = "spark.flowlens.output.dir"
+#: Spark's setting to remove the shuffle files of a query when it ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -80,9 +82,19 @@ def materialize(df: DataFrame, keep_in_memory: bool = True) -> DataFrame:
     The checkpoint pins the rows (and any nondeterministic choices upstream) and
     cuts the lineage; the cache on top serves repeated passes of an iterative
     fit.  Lost cache blocks are rebuilt from the checkpoint files.
+
+    Nothing reads the shuffle files behind a checkpoint again, so they go at once.
+    They would else pile up on disk until the driver happens to collect its garbage.
     """
-    shared_dir(df.sparkSession)
-    pinned = df.checkpoint(eager=True)
+    spark = df.sparkSession
+    shared_dir(spark)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        # a frame follows the setting as it was when the frame was made
+        pinned = df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     if keep_in_memory:
         pinned = pinned.persist(StorageLevel.MEMORY_AND_DISK)
     return pinned
