@@ -46,7 +46,8 @@ def dense_rank_rows(df: DataFrame, order_by: Sequence[Column], name: str = "rank
         F.sum("_n").over(Window.partitionBy(*keys)).alias("_rows"))
     same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_group_{k}")) for k in keys],
                   F.col(_PART) == F.col("_piece"))
-    numbered = pinned.join(offsets, same).withColumn(
+    # without groups there is one row a partition, however much data there is
+    numbered = pinned.join(offsets if keys else F.broadcast(offsets), same).withColumn(
         name, (F.col("_offset") + F.col(_ROW) - F.col("_first") + 1).cast(kind))
     if size:
         numbered = numbered.withColumn(size, F.col("_rows"))

@@ -52,15 +52,17 @@ def traffic_features(conns: DataFrame, key: str = RECORD_ID) -> DataFrame:
     its own), ``flag`` and ``start_ts``.  Every set includes the connection itself, and those
     of equal time count for the first two seconds.
     """
-    refused = F.col("flag") == "REJ"
-    unanswered = F.col("flag").isin("S0", "S1", "S2", "S3")
-    every = F.lit(True)
-    rows = conns.select(key, "dst_addr", "service", "flag", F.unix_micros("start_ts").alias("_time"))
+    refused, unanswered, every = F.col("_refused"), F.col("_unanswered"), F.lit(True)
+    rows = conns.select(key, "dst_addr", "service", F.unix_micros("start_ts").alias("_time"),
+                        (F.col("flag") == "REJ").alias("_refused"),
+                        F.col("flag").isin("S0", "S1", "S2", "S3").alias("_unanswered"))
+    # One sequence for all hosts, one host after the other, so places in it are consecutive for each.
+    # It comes first, as a sort computes its input twice.
+    rows = dense_rank_rows(rows, [F.col("dst_addr"), F.col("_time"), F.col(key)], "_place", kind="long")
     rows = trailing_counts(rows, "dst_addr", "_time", PAST_TIME, STRETCH_TIME, {
         "_host": ([], every), "_host_s": ([], unanswered), "_host_r": ([], refused), "_both": (["service"], every)})
     rows = trailing_counts(rows, "service", "_time", PAST_TIME, STRETCH_TIME, {
         "_srv": ([], every), "_srv_s": ([], unanswered), "_srv_r": ([], refused)})
-    rows = dense_rank_rows(rows, [F.col("_time"), F.col(key)], "_place", ["dst_addr"], "long")
     rows = trailing_counts(rows, "dst_addr", "_place", PAST_CONNECTIONS - 1, STRETCH_CONNECTIONS, {
         "_last": ([], every), "_last_s": ([], unanswered), "_last_r": ([], refused), "_last_srv": (["service"], every)})
 

@@ -49,3 +49,15 @@ def test_rank_matches_a_window(spark):
     assert sorted(flat.values()) == list(range(1, 3001))
     by_order = sorted(rows, key=lambda r: (-r[1], r[2]))
     assert [flat[r[2]] for r in by_order] == list(range(1, 3001))
+
+
+def test_numbering_all_rows_shuffles_them_once(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the rows were many
+    try:
+        ranked = dense_rank_rows(spark.range(100), [F.col("id").desc()])
+        # the sort is behind a checkpoint; joining the sizes of its partitions moves no rows
+        assert "SortMergeJoin" not in ranked._jdf.queryExecution().executedPlan().toString()
+        assert {r["id"]: r["rank"] for r in ranked.collect()} == {i: 100 - i for i in range(100)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

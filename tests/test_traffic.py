@@ -52,3 +52,14 @@ def test_a_busy_host_is_spread_over_tasks(spark):
     tasks = counted.groupBy(F.spark_partition_id()).count().collect()
     assert len(tasks) > 1 and max(r["count"] for r in tasks) < 15_000
     assert counted.where(F.col("n") != F.least(F.col("at") + 1, F.lit(100))).count() == 0
+
+
+def test_rows_without_a_host_service_flag_or_time(spark):
+    start = dt.datetime(2026, 3, 2)
+    rows = [(1, None, "http", "S0", start), (2, None, None, None, start), (3, "a", "http", "REJ", None),
+            (4, "a", "http", "SF", start), (5, "a", None, "REJ", start + dt.timedelta(seconds=1))]
+    df = spark.createDataFrame(rows, "conn_id long, dst_addr string, service string, flag string, start_ts timestamp")
+    got = {r["conn_id"]: (r["count"], r["srv_count"], r["dst_host_count"], r["dst_host_rerror_rate"])
+           for r in traffic.traffic_features(df).collect()}
+    # those without a host count as one host, and a connection without a time is left out
+    assert got == {1: (2, 2, 1, 0), 2: (2, 1, 2, 0), 4: (1, 2, 1, 0), 5: (2, 2, 2, 0.5)}
