standardize_features: keep one row per connection once

Symptom: standardize_features shuffled all 38 features of every connection twice.
Evidence: The moments and the result each removed redelivered copies from the record table again, with 65 MB of shuffle each.
Fix: The rows without copies are stored once as a table, as the clustering jobs do it already. Both the moments and the result read that table.
Effect: at 1 GB of input CPU 534 -> 526 s, shuffle 1.31 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.64 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 2395 -> 2232 s, shuffle 7.85 -> 3.92 GB, spill 8.10 -> 4.11 GB, read 2.31 -> 3.87 GB, longest task 28 -> 47 s, peak JVM execution memory of a task 973 -> 839 MB; with hot keys, at 1 GB of input CPU 511 -> 504 s, shuffle 1.31 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.64 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -234,9 +234,8 @@ def standardized(spark: SparkSession, data_dir: str, keep_label: bool = False):
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """``conn_id, z``: the 38 standardized features of each numeric row."""
-    rows = _numeric(spark, data_dir)
-    moments = fit_moments(rows)
-    return rows.select(KEY, F.array(*standardized_columns(moments)).alias("z"))
+    z, moments = standardized(spark, data_dir)
+    return z.select(KEY, F.array(*z_names(len(moments.features))).alias("z"))
 
 
 # ---------------------------------------------------------------- linear SVM

@@ -150,3 +150,20 @@ def test_outliers_are_the_farthest_rows(spark, small_dir):
     assert [r["conn_id"] for r in top] == [r["conn_id"] for r in expect]
     assert [r["rank"] for r in top] == list(range(1, len(expect) + 1))
     assert all(a["distance"] >= b["distance"] for a, b in zip(top, top[1:]))
+
+
+def test_standardizing_keeps_one_row_per_connection_once(spark, small_dir, tmp_path):
+    known = spark.read.parquet(os.path.join(small_dir, "conn_records.parquet")).orderBy("conn_id").limit(40)
+    known = known.dropDuplicates(["conn_id"]).withColumn("land", F.lit(0.0))
+    incomplete = known.limit(1).withColumn("conn_id", F.lit(-1).cast("long")).withColumn("duration", F.lit(None).cast("double"))
+    known.union(known).union(incomplete).write.parquet(str(tmp_path / "conn_records.parquet"))
+    found = records.standardize_features(spark, str(tmp_path))
+    # both the moments and the result read rows that were shuffled before
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    rows = known.dropna(subset=list(NUMERIC_FEATURES)).select("conn_id", *NUMERIC_FEATURES).collect()
+    x = np.array([r[1:] for r in rows], float)
+    deviation = x.std(axis=0, ddof=1)
+    want = np.where(deviation > 0, (x - x.mean(axis=0)) / np.where(deviation > 0, deviation, 1), 0)
+    got = {r["conn_id"]: r["z"] for r in found.collect()}
+    assert len(got) == found.count() == len(rows) > 30
+    assert np.allclose([got[r["conn_id"]] for r in rows], want)
