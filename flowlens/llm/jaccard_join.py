@@ -13,7 +13,9 @@ A document is the set of its distinct shingles of ``size`` words.  Two sets of a
   Medium sets use two independent partitionings.  The chance to miss a pair that is just
   at the threshold is below one in a million.
 
-Signatures are shuffled packed in binary blocks, equal sets only once per task.  The sets
+Signatures are shuffled packed in binary blocks, equal sets only once per task.  They start
+with their band, and each block has a range of them, so those of a set are in few blocks
+however many there are.  The sets
 that share a signature are first compared with one of them, the hub: that which shares most
 signatures with others, as the original of many edited copies does.  Groups that this
 leaves in several components are then compared in full, in tiles.  All pairs are sifted by parity sketches, whose
@@ -85,6 +87,11 @@ def set_ids(sets: Words) -> np.ndarray:
     return np.where(sets.per_text > 0, ids, np.uint64(0)).view(np.int64)
 
 
+def subset_sizes(size: int) -> set[int]:
+    """How many shingles at a time a small set signs with; it also signs as its larger partners do."""
+    return {min(size, 3)} if 4 * size <= 3 * THREES else {2} if size > THREES else {2, 3}
+
+
 def subset_signatures(sets: Words) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """(signatures, indexes of their sets) of the small sets.
 
@@ -97,21 +104,20 @@ def subset_signatures(sets: Words) -> tuple[list[np.ndarray], list[np.ndarray]]:
     for size in np.unique(n[(n > 0) & (band_of(n) <= band_of(SINGLE) - 1)]).tolist():
         own = np.flatnonzero(n == size)
         common = -(-3 * size // 4)
-        # a set also signs as its larger partners do
-        for taken in {min(size, 3)} if 4 * size <= 3 * THREES else {2} if size > THREES else {2, 3}:
+        for taken in subset_sizes(size):
             first = size - common + taken
             chosen = np.array(list(combinations(range(first), taken)))
             hashes = sets.hash[sets.first[own][:, None] + np.arange(first)]
             value = np.full((len(own), len(chosen)), taken, np.uint64)
             for part in chosen.T:
                 value = mixed(value + hashes[:, part])
-            found.append(value.ravel())
+            found.append(value.ravel() >> np.uint64(8))
             owners.append(np.repeat(own, len(chosen)))
     return found, owners
 
 
 def signatures(sets: Words) -> tuple[np.ndarray, np.ndarray]:
-    """(signature, index of its set) of all sets."""
+    """(signature, index of its set) of all sets.  The first byte is the band, 0 for small sets."""
     n = sets.per_text
     found, owners = subset_signatures(sets)
     bands = band_of(n)
@@ -132,13 +138,32 @@ def signatures(sets: Words) -> tuple[np.ndarray, np.ndarray]:
                 high = np.bincount(cell, value >> np.uint64(32), len(own) * parts)
                 filled = np.flatnonzero(low + high)
                 sums = (low[filled].astype(np.uint64) + (high[filled].astype(np.uint64) << np.uint64(32)))
-                found.append(mixed(sums * np.uint64(2 * parts + 1) + (filled % parts).astype(np.uint64) * salt))
+                value = mixed(sums * np.uint64(2 * parts + 1) + (filled % parts).astype(np.uint64) * salt)
+                found.append((value >> np.uint64(8)) | np.uint64(int(band) << 56))
                 owners.append(own[filled // parts])
     if not found:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
     return np.concatenate(found), np.concatenate(owners)
 
 
+def signatures_upto(sets: dict[int, int]) -> np.ndarray:
+    """The expected share of signatures whose band is below 0, 1, 2, ..., from the sets in each band."""
+    expected = np.zeros(257)
+    for band, n in sets.items():
+        size = int((4 / 3) ** band + 1e-6)
+        if not band_plan(band):
+            expected[1] += n * sum(math.comb(size // 4 + taken, taken) for taken in subset_sizes(size))
+        for signed in (band, band + 1):
+            expected[signed + 1] += n * sum(band_plan(signed))
+    return np.cumsum(expected) / max(expected.sum(), 1)
+
+
+def buckets_of(found: np.ndarray, upto: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each signature: ranges that hold about equally many."""
+    place = np.interp(found >> np.uint64(40), np.arange(len(upto)) * 65536.0, upto)
+    return np.minimum((place * buckets).astype(np.int64), buckets - 1)
+
+
 def _with_nodes(docs: DataFrame, size: int, id_type: str) -> DataFrame:
     """``id, n_shingles, node`` of each row; rows with equal sets have the same node."""
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,8 +178,8 @@ def _with_nodes(docs: DataFrame, size: int, id_type: str) -> DataFrame:
     return docs.mapInArrow(each, NODE_SCHEMA.format(id_type))
 
 
-def _packed_signatures(docs: DataFrame, size: int, buckets: int) -> DataFrame:
-    """Signatures cut into ``buckets``; each row holds those that one task found for one."""
+def _packed_signatures(docs: DataFrame, size: int, buckets: int, upto: np.ndarray) -> DataFrame:
+    """Signatures cut into ``buckets``; each row holds those that one task found for one, set by set."""
     def flush(parts: list) -> Iterator[pa.RecordBatch]:
         found, owners, nodes = [], [], []
         for sigs, own, chunk_nodes in parts:
@@ -162,20 +187,19 @@ def _packed_signatures(docs: DataFrame, size: int, buckets: int) -> DataFrame:
             owners.append(own + sum(map(len, nodes)))
             nodes.append(chunk_nodes)
         found, owners, nodes = map(np.concatenate, (found, owners, nodes))
-        bucket = ((found >> np.uint64(40)) * np.uint64(buckets) >> np.uint64(24)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        found, owners = found[order], owners[order].astype(np.uint32)
+        bucket = buckets_of(found, upto, buckets)
+        order = np.lexsort((owners, bucket))
+        found, owners = found[order], owners[order]
         ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
         for b in np.flatnonzero(np.diff(ends)):
             own = slice(ends[b], ends[b + 1])
-            sub = np.argsort(found[own])
-            sigs = found[own][sub] & np.uint64(0xFFFFFFFFFF)
-            members, position = np.unique(owners[own][sub], return_inverse=True)
+            sigs = found[own] & np.uint64(0xFFFFFFFFFF)
+            members, count = np.unique(owners[own], return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([b], pa.int64()), pa.array([(sigs & np.uint64(0xFFFFFFFF)).astype(np.uint32).tobytes()]),
                  pa.array([(sigs >> np.uint64(32)).astype(np.uint8).tobytes()]),
-                 pa.array([position.astype(np.uint32).tobytes()]), pa.array([nodes[members].tobytes()])],
-                ["bucket", "low", "high", "member", "nodes"])
+                 pa.array([count.astype(np.uint32).tobytes()]), pa.array([nodes[members].tobytes()])],
+                ["bucket", "low", "high", "count", "nodes"])
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, parts, held, sets_held = set(), [], 0, 0
@@ -200,7 +224,7 @@ def _packed_signatures(docs: DataFrame, size: int, buckets: int) -> DataFrame:
             yield from flush(parts)
 
     return docs.select("text").mapInArrow(
-        each, "bucket long, low binary, high binary, member binary, nodes binary")
+        each, "bucket long, low binary, high binary, count binary, nodes binary")
 
 
 def _shared(packed: DataFrame) -> DataFrame:
@@ -208,9 +232,7 @@ def _shared(packed: DataFrame) -> DataFrame:
     def each(rows: pd.DataFrame) -> pd.DataFrame:
         join = lambda name, kind: np.frombuffer(b"".join(rows[name]), kind)
         sigs = join("low", np.uint32).astype(np.uint64) | (join("high", np.uint8).astype(np.uint64) << np.uint64(32))
-        nodes = [np.frombuffer(n, np.int64)[np.frombuffer(m, np.uint32)]
-                 for n, m in zip(rows["nodes"], rows["member"])]
-        nodes = np.concatenate(nodes)
+        nodes = np.repeat(join("nodes", np.int64), join("count", np.uint32))
         order = np.argsort(sigs, kind="stable")
         sigs, nodes = sigs[order], nodes[order]
         same = np.zeros(len(sigs) + 1, bool)
@@ -454,9 +476,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                    f"struct<id: {id_type}, row: bigint>")
                        .select("id.id", "id.row", "n_shingles", "node"), keep_in_memory=False)
     known = rows.where("n_shingles > 0").select("row", "node")
-    shingles = rows.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = 1 + int(shingles * 0.7) // BUCKET_SIGNATURES
-    shared = materialize(_shared(_packed_signatures(docs, size, buckets)), keep_in_memory=False)
+    bands = (rows.where("n_shingles > 0").groupBy(F.ceil(F.log(4 / 3, "n_shingles") - 1e-9).alias("band"))
+             .agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles")).collect())
+    buckets = 1 + int(sum(b["shingles"] for b in bands) * 0.7) // BUCKET_SIGNATURES
+    upto = signatures_upto({b["band"]: b["sets"] for b in bands})
+    shared = materialize(_shared(_packed_signatures(docs, size, buckets, upto)), keep_in_memory=False)
     sketches = materialize(_sketched(_texts_of(shared.select("node").distinct(), docs, known), size),
                            keep_in_memory=False)
 

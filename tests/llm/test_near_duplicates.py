@@ -161,3 +161,22 @@ def test_small_similar_sets_share_a_signature():
     for signature, owner in zip(found.tolist(), owners.tolist()):
         own.setdefault(owner, set()).add(signature)
     assert all(own[i] & own[i + 1] for i in range(0, len(pairs), 2))
+
+
+def test_signatures_of_a_set_stay_in_few_buckets():
+    from flowlens.llm.jaccard_join import band_of, buckets_of, signatures, signatures_upto
+    from flowlens.llm.text import Words
+
+    rng = np.random.default_rng(3)
+    n = np.array([20, 50, 90, 90, 160, 160, 300, 300, 500, 900] * 20)
+    first = np.append(0, np.cumsum(n))
+    values = rng.integers(0, 1 << 63, first[-1], dtype=np.uint64)
+    for a, b in zip(first, first[1:]):
+        values[a:b].sort()
+    found, owners = signatures(Words(values, first))
+    upto = signatures_upto(dict(zip(*(x.tolist() for x in np.unique(band_of(n), return_counts=True)))))
+    buckets = buckets_of(found, upto, 100)
+    # sets only meet in their band, so a set needn't be known in every bucket
+    assert len(np.unique(owners * 100 + buckets)) < 30 * len(n)
+    assert np.bincount(buckets, minlength=100).max() < 1.5 * len(found) / 100
+    assert len(signatures_upto({})) == len(upto)
